@@ -31,14 +31,23 @@ from keyflow.session import default_slices
 SLICE = "_slice"
 
 
+_BOUNDS_CACHE: dict[tuple[int, str, int], list[float]] = {}
+
+
 def slice_bounds(df: DataFrame, order_col: str, slices: int) -> list[float]:
     """Boundaries that cut ``order_col`` into about ``slices`` parts of similar row counts.
 
-    One pass over a single column; the result has at most ``slices - 1`` numbers.
+    One pass over a single column; the result has at most ``slices - 1`` numbers. Bounds
+    only balance the work (any bounds give the same results), so they are reused for the
+    same input within a process.
     """
-    probs = [i / slices for i in range(1, slices)]
     values = df.select(F.col(order_col).cast("double").alias(order_col))
-    return sorted(set(values.stat.approxQuantile(order_col, probs, 1.0 / (4 * slices))))
+    key = (values.semanticHash(), order_col, slices)
+    if key not in _BOUNDS_CACHE:
+        probs = [i / slices for i in range(1, slices)]
+        found = values.stat.approxQuantile(order_col, probs, 1.0 / (4 * slices))
+        _BOUNDS_CACHE[key] = sorted(set(found))
+    return _BOUNDS_CACHE[key]
 
 
 def with_slices(
@@ -245,3 +254,15 @@ def keyed_scan(
     )
     helpers = [SLICE, *[f"_{p}_{s.name}" for s in scans for p in ("l", "c")]]
     return out.drop(*helpers)
+
+
+def min_before(name: str, value: Column) -> Scan:
+    """Smallest value of all strictly earlier rows; null for the first row. With the order
+    negated this is the smallest value of all *later* rows."""
+    return Scan(
+        name,
+        lambda w: F.min(value).over(w.rowsBetween(*_BEFORE)),
+        lambda local, order: F.min(value),
+        lambda total, ws: F.min(total).over(ws.rowsBetween(*_BEFORE)),
+        lambda a, b: F.least(a, b),
+    )

@@ -59,3 +59,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def default_slices(spark: SparkSession) -> int:
     """How many order slices a keyed scan cuts its input into: one per shuffle partition."""
     return max(8, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions to Python workers by value, so tasks run them even where
+    the package is not installed on the executors."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
