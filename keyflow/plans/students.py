@@ -298,6 +298,12 @@ def student_csv_quarantine_split(spark: SparkSession, data_dir: str) -> tuple[Da
     return split_complete(table, ["id", "name", "age"], keep=["seq"])
 
 
+def student_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incomplete records of the student source: seq and the names of the null fields."""
+    _, quarantine = student_csv_quarantine_split(spark, data_dir)
+    return quarantine
+
+
 STUDENT_CSV_SOURCE_VALIDATION_SQL = """
 SELECT seq, id, name, age FROM student_rows
 WHERE id IS NOT NULL AND name IS NOT NULL AND age IS NOT NULL

@@ -38,3 +38,28 @@ def run_available(writer: DataStreamWriter, timeout_s: float = 900.0) -> Streami
     finally:
         query.stop()
     return query
+
+
+def drain(query: StreamingQuery, linger_s: float = 0.0, timeout_s: float = 900.0, poll_s: float = 0.5) -> None:
+    """Wait until a running stream has consumed every available input row, keep it running
+    ``linger_s`` seconds more (so processing-time timers can fire), then stop it."""
+    import time
+
+    deadline = time.monotonic() + timeout_s
+    try:
+        while time.monotonic() < deadline:
+            error = query.exception()
+            if error is not None:
+                raise RuntimeError(str(error))
+            status = query.status
+            if query.lastProgress is not None and not status["isDataAvailable"] and not status["isTriggerActive"]:
+                break
+            time.sleep(poll_s)
+        else:
+            raise TimeoutError(f"stream {query.name or query.id} still reading after {timeout_s} s")
+        time.sleep(linger_s)
+        error = query.exception()
+        if error is not None:
+            raise RuntimeError(str(error))
+    finally:
+        query.stop()
