@@ -24,7 +24,9 @@ def sensor_fields(line: Column | str) -> Column:
     makes an empty field and the line is rejected. Fields after the third are ignored.
     """
     line = F.col(line) if isinstance(line, str) else line
-    parts = F.split(line, " ", -1)
+    # At most four parts: the three fields and the untouched rest (a long trailing comment
+    # is never split).
+    parts = F.split(line, " ", 4)
     f1, f2, f3 = (F.get(parts, i) for i in range(3))
     sensor_id = F.when(f1.rlike(INT_TEXT), f1.try_cast("int"))
     temperature = F.when(f2.rlike(DECIMAL_TEXT), f2.try_cast("double"))
@@ -45,7 +47,7 @@ def keyed_time_fields(line: Column | str) -> Column:
     minute and second 00-59); it is read as UTC. Fields after the second are ignored.
     """
     line = F.col(line) if isinstance(line, str) else line
-    parts = F.split(line, ",", -1)
+    parts = F.split(line, ",", 3)
     key, text = F.get(parts, 0), F.get(parts, 1)
     event_time = F.when(
         text.rlike(DATETIME_TEXT),
