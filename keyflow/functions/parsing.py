@@ -6,6 +6,8 @@ projection both routes a line (accepted or quarantined) and types it, without Py
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,3 +61,33 @@ def keyed_time_fields(line: Column | str) -> Column:
         key.alias("key"),
         event_time.alias("event_time"),
     )
+
+
+# Text shapes accepted for each declared type of a delimited field.
+_FIELD_TEXT = {
+    "int": INT_TEXT, "bigint": INT_TEXT, "smallint": INT_TEXT, "tinyint": INT_TEXT,
+    "double": DECIMAL_TEXT, "float": DECIMAL_TEXT,
+}
+
+
+def delimited_fields(line: Column | str, sep: str, fields: list[tuple[str, str]]) -> Column:
+    """struct<ok, field...> of a line split at every ``sep``, fields converted by position.
+
+    ``fields`` is ``[(name, spark type), ...]``. Extra trailing fields are ignored; a missing
+    or malformed field makes ``ok`` false (its value is null), so callers can quarantine
+    the line or stop at it.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    # A regex pattern: separators that are regex metacharacters are escaped.
+    parts = F.split(line, re.escape(sep), len(fields) + 1)
+    typed, checks = [], [F.size(parts) >= len(fields)]
+    for i, (name, dtype) in enumerate(fields):
+        text = F.get(parts, i)
+        shape = _FIELD_TEXT.get(dtype)
+        value = text if dtype == "string" else F.when(text.rlike(shape), text.try_cast(dtype)) if shape else text.try_cast(dtype)
+        typed.append(value.alias(name))
+        checks.append(value.isNotNull())
+    ok = checks[0]
+    for check in checks[1:]:
+        ok = ok & check
+    return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), *typed)

@@ -73,3 +73,32 @@ def running_count_stream(df: DataFrame, key: str, order: Sequence[str], name: st
 
     return df.groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def running_sum_stream(df: DataFrame, key: str, value: str, order: Sequence[str], name: str = "total") -> DataFrame:
+    """For every row, the running sum of ``value`` for its key (a rolling ``sum`` that
+    emits once per row, not once per micro-batch)."""
+    out_schema = StructType([*df.schema.fields, StructField(name, DoubleType())])
+    state_schema = StructType([StructField("total", DoubleType())])
+
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _rows(batches, order)
+        before = state.get[0] if state.exists else 0.0
+        pdf[name] = before + pdf[value].fillna(0.0).astype(float).cumsum().to_numpy()
+        state.update((float(pdf[name].iat[-1]),))
+        yield pdf
+
+    return df.groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def retract_changelog_stream(df: DataFrame, key: str, seq: str = "seq", name: str = "cnt") -> DataFrame:
+    """Streaming changelog of a per-key count: (true, 1) for a key's first row, then
+    (false, old) and (true, old + 1) for each later one, each carrying the row's seq."""
+    from pyspark.sql import functions as F
+
+    counted = running_count_stream(df.select(seq, key), key, [seq], "_n")
+    add = F.struct(F.lit(True).alias("is_add"), F.col("_n").alias(name))
+    withdraw = F.struct(F.lit(False).alias("is_add"), (F.col("_n") - 1).alias(name))
+    messages = F.when(F.col("_n") == 1, F.array(add)).otherwise(F.array(withdraw, add))
+    return counted.select(seq, key, F.inline(messages)).select(seq, "is_add", key, name)

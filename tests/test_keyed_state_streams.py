@@ -64,3 +64,31 @@ def test_latest_map_stream(spark, tmp_path):
         final[r.sensor_id] = r.latest
     want = alerts.latest_by_subkey(batch, "sensor_id", F.col("hour"), "temperature")
     assert final == {r.sensor_id: r.latest for r in want.collect()}
+
+
+def test_changelog_and_running_sum_streams(spark, tmp_path):
+    from keyflow.operators import rolling
+    from keyflow.operators.windows import running_total
+    from keyflow.streaming.stateful import retract_changelog_stream, running_sum_stream
+
+    batch = _readings(spark, str(tmp_path / "in"), seed=6)
+    log = retract_changelog_stream(_stream(spark, str(tmp_path / "in")), "sensor_id")
+    _run(log, str(tmp_path / "log"), str(tmp_path / "ckpt1"))
+    got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "log")).select("seq", "is_add", "sensor_id", "cnt").collect())
+    want = rolling.retract_changelog(batch, "sensor_id", "seq").select("seq", "is_add", "sensor_id", "cnt")
+    assert got == sorted(tuple(r) for r in want.collect())
+    sums = running_sum_stream(_stream(spark, str(tmp_path / "in")), "sensor_id", "temperature", ["seq"])
+    _run(sums, str(tmp_path / "sum"), str(tmp_path / "ckpt2"))
+    got = {r.seq: r.total for r in spark.read.parquet(str(tmp_path / "sum")).collect()}
+    for r in running_total(batch, "sensor_id", "temperature").collect():
+        assert abs(got[r.seq] - r.total) < 1e-6
+
+
+def test_delimited_fields(spark):
+    from keyflow.functions.parsing import delimited_fields
+    from keyflow.sources.collection import from_rows
+
+    df = from_rows(spark, [("1,jack,20",), ("2,lala",), ("x,tom,3",), ("4,amy,19,extra",)], "line string")
+    parsed = df.select(delimited_fields("line", ",", [("id", "int"), ("name", "string"), ("age", "int")]).alias("p"))
+    got = [(r.p.ok, r.p.id, r.p.name, r.p.age) for r in parsed.collect()]
+    assert got == [(True, 1, "jack", 20), (False, 2, "lala", None), (False, None, "tom", 3), (True, 4, "amy", 19)]
