@@ -77,14 +77,12 @@ def sensor_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 5.0
 
 
 SENSOR_JUMP_ALERT_SQL = _with_readings("""
-SELECT * FROM (
+SELECT seq, sensor_id, previous, current, abs(current - previous) AS diff FROM (
   SELECT seq, sensor_id, lag(temperature) OVER (PARTITION BY sensor_id ORDER BY seq) AS previous,
          temperature AS current
   FROM readings
 ) WHERE previous IS NOT NULL AND abs(current - previous) > 5.0
-""").replace("temperature AS current\n  FROM readings\n) WHERE", "temperature AS current\n  FROM readings\n) WHERE")
-SENSOR_JUMP_ALERT_SQL = SENSOR_JUMP_ALERT_SQL.replace(
-    "SELECT * FROM (", "SELECT seq, sensor_id, previous, current, abs(current - previous) AS diff FROM (")
+""")
 
 
 def sensor_rise_alert(spark: SparkSession, data_dir: str, interval_us: int = 10_000_000) -> DataFrame:

@@ -73,9 +73,11 @@ def token_map_filter(spark: SparkSession, data_dir: str, word: str = "love") ->
         "seq", F.col("pos").cast("int").alias("pos"), F.col("token").alias("word"))
 
 
-TOKEN_MAP_FILTER_SQL = TOKEN_FLAT_MAP_SQL.replace("SELECT seq, CAST(pos - 1 AS INTEGER) AS pos, t[pos] AS token FROM (",
-                                                  "SELECT * FROM (SELECT seq, CAST(pos - 1 AS INTEGER) AS pos, t[pos] AS word FROM (", 1
-                                                  ).rstrip() + ") WHERE word = 'love'\n"
+TOKEN_MAP_FILTER_SQL = f"""
+SELECT seq, CAST(pos - 1 AS INTEGER) AS pos, t[pos] AS word FROM (
+  SELECT seq, t, unnest(generate_series(1, len(t))) AS pos FROM (SELECT seq, {TOKENS_OF_LINE} AS t FROM text_lines)
+) WHERE t[pos] = 'love'
+"""
 
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -89,10 +91,12 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return best.select(rank.cast("int").alias("rank"), "word", "count")
 
 
-TOP_WORDS_SQL = BATCH_WORD_COUNT_SQL.replace("SELECT word, count(*) AS count FROM", "WITH c AS (SELECT word, count(*) AS count FROM", 1
-                                             ).rstrip() + """)
+TOP_WORDS_SQL = f"""
+WITH counted AS (
+  SELECT word, count(*) AS count FROM (SELECT unnest({TOKENS_OF_LINE}) AS word FROM text_lines) GROUP BY word
+)
 SELECT CAST(row_number() OVER (ORDER BY count DESC, word COLLATE "C") AS INTEGER) AS rank, word, count
-FROM c ORDER BY count DESC, word COLLATE "C" LIMIT 100
+FROM counted ORDER BY count DESC, word COLLATE "C" LIMIT 100
 """
 
 
