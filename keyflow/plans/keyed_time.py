@@ -93,6 +93,8 @@ def keyed_window_late_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Common table expressions of the lateness SQL: the watermark before each row (over all keys,
+# 10 s delay), its 3-second window, and its status with no and with 5 s allowed lateness.
 _CLASSIFIED_SQL = """
 , marked AS (
   SELECT *, max(event_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 SECOND AS wm,
