@@ -92,3 +92,28 @@ def test_delimited_fields(spark):
     parsed = df.select(delimited_fields("line", ",", [("id", "int"), ("name", "string"), ("age", "int")]).alias("p"))
     got = [(r.p.ok, r.p.id, r.p.name, r.p.age) for r in parsed.collect()]
     assert got == [(True, 1, "jack", 20), (False, 2, "lala", None), (False, None, "tom", 3), (True, 4, "amy", 19)]
+
+
+def test_rolling_extreme_reduce_and_count_window_streams(spark, tmp_path):
+    from keyflow.operators import rolling, windows
+    from keyflow.streaming.stateful import count_windows_stream, rolling_extreme_stream, rolling_reduce_stream
+
+    batch = _readings(spark, str(tmp_path / "in"), seed=8)
+    low = rolling_extreme_stream(_stream(spark, str(tmp_path / "in")), "sensor_id", "temperature", ["seq"], ["hour"])
+    _run(low, str(tmp_path / "low"), str(tmp_path / "c1"))
+    got = sorted((r.seq, r.rec_seq) for r in spark.read.parquet(str(tmp_path / "low")).collect())
+    want = rolling.rolling_min_by(batch, "sensor_id", "temperature", ["hour"])
+    assert got == sorted((r.seq, r.best.rec_seq) for r in want.collect())
+
+    red = rolling_reduce_stream(_stream(spark, str(tmp_path / "in")), "sensor_id", ["seq"], largest=["hour"],
+                                smallest=["temperature"])
+    _run(red, str(tmp_path / "red"), str(tmp_path / "c2"))
+    got = sorted((r.seq, r.hour, r.temperature) for r in spark.read.parquet(str(tmp_path / "red")).collect())
+    want = rolling.rolling_reduce(batch, "sensor_id", largest=["hour"], smallest=["temperature"])
+    assert got == sorted((r.seq, r.hour, r.temperature) for r in want.collect())
+
+    fired = count_windows_stream(_stream(spark, str(tmp_path / "in")), "sensor_id", "temperature", ["seq"], 10, 5)
+    _run(fired, str(tmp_path / "cw"), str(tmp_path / "c3"))
+    got = sorted((r.end_seq, r.cnt, round(r.sum, 6)) for r in spark.read.parquet(str(tmp_path / "cw")).collect())
+    want = windows.count_windows(batch, "sensor_id", "temperature", 10, 5)
+    assert got == sorted((r.end_seq, r.cnt, round(r.sum, 6)) for r in want.collect())
