@@ -127,3 +127,63 @@ def latest_by_subkey_stream(df: DataFrame, key: str, subkey: str, value: str, or
                          StructField("as_of", LongType())])
     return df.groupBy(key).transformWithStateInPandas(
         LatestBySubkey(key, subkey, value, order), schema, "Append", "None")
+
+
+class DeadlineTimers(StatefulProcessor):
+    """Each row sets an event-time deadline ``time + delay`` and cancels the pending one.
+
+    A deadline fires when the key's next row is past it, or, with no next row yet, when
+    the watermark passes it (an event-time timer). Emits the row that set it and the
+    deadline.
+    """
+
+    def __init__(self, key: str, time_col: str, order: Sequence[str], delay: int, scale_ms: int):
+        self.key, self.time_col, self.order = key, time_col, list(order)
+        self.delay, self.scale_ms = delay, scale_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        schema = StructType([StructField("seq", LongType()), StructField("t", LongType()),
+                             StructField("deadline", LongType())])
+        self.pending = handle.getValueState("pending", schema)
+
+    def _row(self, key, pending) -> tuple:
+        return (pending[0], key[0], pending[1], pending[2])
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _ordered(rows, self.order)
+        pending = self.pending.get() if self.pending.exists() else None
+        fired = []
+        for seq, t in zip(pdf[self.order[0]].to_numpy(), pdf[self.time_col].to_numpy()):
+            if pending is not None:
+                self.handle.deleteTimer(int(pending[2]) * self.scale_ms)
+                if t > pending[2]:
+                    fired.append(self._row(key, pending))
+            pending = (int(seq), int(t), int(t) + self.delay)
+        self.pending.update(pending)
+        self.handle.registerTimer(pending[2] * self.scale_ms)
+        yield pd.DataFrame(fired, columns=[self.order[0], self.key, self.time_col, "deadline"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        pending = self.pending.get() if self.pending.exists() else None
+        self.pending.clear()
+        rows = [self._row(key, pending)] if pending is not None else []
+        yield pd.DataFrame(rows, columns=[self.order[0], self.key, self.time_col, "deadline"])
+
+    def close(self) -> None:
+        pass
+
+
+def event_time_deadlines_stream(df: DataFrame, key: str, time_col: str, event_time: str, delay: str,
+                                deadline_after: int, order: Sequence[str] = ("seq",),
+                                scale_ms: int = 1000) -> DataFrame:
+    """Streaming deadlines with event-time timers. ``time_col`` holds epoch numbers in units
+    of ``scale_ms`` milliseconds (seconds by default); ``event_time`` is the timestamp the
+    watermark (``delay``) is declared on."""
+    tune_session(df.sparkSession)
+    first = list(order)[0]
+    schema = StructType([StructField(first, LongType()), df.schema[key], StructField(time_col, LongType()),
+                         StructField("deadline", LongType())])
+    marked = df.select(first, key, time_col, event_time).withWatermark(event_time, delay)
+    return marked.groupBy(key).transformWithStateInPandas(
+        DeadlineTimers(key, time_col, order, deadline_after, scale_ms), schema, "Append", "EventTime")

@@ -117,3 +117,26 @@ def test_rolling_extreme_reduce_and_count_window_streams(spark, tmp_path):
     got = sorted((r.end_seq, r.cnt, round(r.sum, 6)) for r in spark.read.parquet(str(tmp_path / "cw")).collect())
     want = windows.count_windows(batch, "sensor_id", "temperature", 10, 5)
     assert got == sorted((r.end_seq, r.cnt, round(r.sum, 6)) for r in want.collect())
+
+
+def test_deadline_stream_with_timers(spark, tmp_path):
+    from keyflow.operators import alerts
+    from keyflow.streaming.keyed_state import event_time_deadlines_stream
+
+    rnd = random.Random(2)
+    rows, t = [], 1_700_000_000
+    for seq in range(1, 301):
+        t += rnd.choice([5, 20, 59, 60, 61, 90, 200])
+        rows.append((seq, rnd.randint(1, 4), t))
+    folder = str(tmp_path / "in")
+    spark.createDataFrame(rows, "seq long, sensor_id int, ts long").coalesce(1).write.parquet(folder)
+    # A made-up reading of another sensor far in the future moves the watermark past every deadline.
+    spark.createDataFrame([(10_000, 99, t + 100_000)], "seq long, sensor_id int, ts long").write.mode("append").parquet(folder)
+    stream = spark.readStream.schema("seq long, sensor_id int, ts long").option("maxFilesPerTrigger", "1").parquet(folder)
+    out = event_time_deadlines_stream(stream.withColumn("et", F.timestamp_seconds("ts")), "sensor_id", "ts", "et",
+                                      "1 hour", 60)
+    _run(out, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    got = sorted((r.seq, r.deadline) for r in spark.read.parquet(str(tmp_path / "out")).where("sensor_id != 99").collect())
+    batch = spark.createDataFrame(rows, "seq long, sensor_id int, ts long")
+    want = sorted((r.seq, r.deadline) for r in alerts.event_time_deadlines(batch, "sensor_id", "ts", 60).collect())
+    assert got == want
