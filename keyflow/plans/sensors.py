@@ -30,7 +30,7 @@ def seq_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines(spark, data_dir).select("seq")
 
 
-# Reference SQL: accepted sensor lines typed, as DuckDB states the parse rule.
+# Expected-result SQL: accepted sensor lines typed, the parse rule stated for DuckDB.
 SENSOR_READINGS_SQL = r"""
 WITH parts AS (
   SELECT seq, received_at, line, string_split(line, ' ') AS f FROM sensor_lines

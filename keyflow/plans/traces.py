@@ -70,8 +70,8 @@ FROM (SELECT *, ts // 3600000 AS h FROM user_traces WHERE event_type IS NOT NULL
 
 
 def user_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per user in 15-second windows sliding every 5 seconds. The reference's offset
-    of a whole number of slides reduces to zero."""
+    """Events per user in 15-second windows sliding every 5 seconds. A window offset of a
+    whole number of slides (such as 5 minutes) reduces to zero."""
     kept = traces(spark, data_dir).where(F.col("user_id").isNotNull())
     offset = windows.reduce_offset(300, 5)
     return windows.time_windows(kept, ["user_id"], "event_time", "15 seconds", "5 seconds",

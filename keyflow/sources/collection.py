@@ -1,4 +1,4 @@
-"""Tables from literal records, for small reference inputs and tests."""
+"""Tables from literal records, for small inputs and tests."""
 
 from __future__ import annotations
 
