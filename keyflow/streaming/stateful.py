@@ -22,7 +22,15 @@ ship_by_value(__name__)
 
 
 def _rows(batches: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
-    return pd.concat(list(batches), ignore_index=True).sort_values(list(order), kind="stable")
+    """One key's rows of a micro-batch as one frame, sorted by ``order`` (cheap when the
+    rows already arrive sorted, as they usually do)."""
+    chunks = list(batches)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    if len(pdf) > 1:
+        index = np.lexsort([pdf[c].to_numpy() for c in reversed(list(order))])
+        if (np.diff(index) != 1).any():
+            pdf = pdf.iloc[index]
+    return pdf.reset_index(drop=True)
 
 
 def jump_alert_stream(readings: DataFrame, key: str, value: str, order: Sequence[str],
