@@ -141,3 +141,32 @@ def test_history_and_latest_map(spark):
     assert [r.history for r in hist.orderBy("seq").collect()][1] == [1.0, 2.0]
     latest = alerts.latest_by_subkey(df, "k", F.col("h"), "v").collect()[0].latest
     assert latest == {0: 6.0, 1: 7.0, 2: 5.0}
+
+
+def test_rise_alert_long_segment_across_batches(spark):
+    """One sensor rising for hours without a fall: its timer chain crosses many Arrow
+    batches of one task and must equal a plain sequential scan."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        rows, temp, clock = [], 0.0, 0
+        for seq in range(1, 2001):
+            clock += (seq * 7) % 13 + 1
+            temp += 0.1 if seq % 5 else 0.0
+            rows.append((seq, 1, temp, ts(clock)))
+        df = spark.createDataFrame(rows, "seq long, sensor_id int, temperature double, received_at timestamp")
+        got = sorted((r.armed_seq, r.fired_at) for r in alerts.rise_alerts(df, "sensor_id", "temperature", "received_at").collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want, prev, timer = [], 0.0, None
+    for seq, _, temp, clock in rows:
+        if timer and timer[1] + dt.timedelta(seconds=10) <= clock:
+            want.append((timer[0], timer[1] + dt.timedelta(seconds=10)))
+            timer = None
+        if temp > prev and timer is None:
+            timer = (seq, clock)
+        elif temp < prev:
+            timer = None
+        prev = temp
+    if timer:
+        want.append((timer[0], timer[1] + dt.timedelta(seconds=10)))
+    assert got == sorted(want)
