@@ -34,7 +34,7 @@ def reduce_offset(offset_seconds: int, slide_seconds: int) -> int:
 
 
 def sessions(df: DataFrame, key: str, time_col: str, gap_us: int, seq: str = "seq",
-             aggs: Sequence[Column] = (), bounds_from: DataFrame | None = None) -> DataFrame:
+             aggs: Sequence[Column] = ()) -> DataFrame:
     """Gap sessions per key: events ordered by time form one session while each is at most
     ``gap_us`` after the previous. Returns key, session_start, session_end (last event +
     gap), cnt and any ``aggs``.
@@ -46,9 +46,12 @@ def sessions(df: DataFrame, key: str, time_col: str, gap_us: int, seq: str = "se
     t_us = F.unix_micros(F.col(time_col))
     timed = df.withColumn("_t", t_us)
     order = ["_t", seq]
-    prev = keyed_scan(timed, [key], order, [previous("_prev_t", F.col("_t"))], bounds_from=None)
+    # Both scans slice the same time column, so its bounds are computed once.
+    bounds = timed.select("_t")
+    prev = keyed_scan(timed, [key], order, [previous("_prev_t", F.col("_t"))], bounds_from=bounds)
     starts = F.when(F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") > F.lit(gap_us)), F.lit(1))
-    numbered = keyed_scan(prev.withColumn("_new", starts), [key], order, [running_count("_sid", F.col("_new"))])
+    numbered = keyed_scan(prev.withColumn("_new", starts), [key], order, [running_count("_sid", F.col("_new"))],
+                          bounds_from=bounds)
     aggs = [F.count(F.lit(1)).alias("cnt"), *aggs]
     grouped = numbered.groupBy(key, "_sid").agg(F.min("_t").alias("_s"), F.max("_t").alias("_e"), *aggs)
     return grouped.select(
