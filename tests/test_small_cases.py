@@ -155,6 +155,8 @@ def test_rise_alert_long_segment_across_batches(spark):
             rows.append((seq, 1, temp, ts(clock)))
         df = spark.createDataFrame(rows, "seq long, sensor_id int, temperature double, received_at timestamp")
         got = sorted((r.armed_seq, r.fired_at) for r in alerts.rise_alerts(df, "sensor_id", "temperature", "received_at").collect())
+        doubled = sorted((r.armed_seq, r.fired_at) for r in alerts.rise_alerts(
+            df, "sensor_id", "temperature", "received_at", long_segment=100).collect())
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     want, prev, timer = [], 0.0, None
@@ -170,3 +172,4 @@ def test_rise_alert_long_segment_across_batches(spark):
     if timer:
         want.append((timer[0], timer[1] + dt.timedelta(seconds=10)))
     assert got == sorted(want)
+    assert doubled == sorted(want)
