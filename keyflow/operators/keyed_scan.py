@@ -10,7 +10,9 @@ order column), and evaluates in three steps:
 3. per key, the value carried in from earlier slices, a window over the summary table,
    which holds at most one row per slice for any key however hot; joined back and combined.
 
-Only the small summary table is shuffled a second time. Every value here is an associative
+Only the small summary table is shuffled a second time. Every summary is written in terms
+of the running column, so it is computed from the same shuffle as the running values
+(the exchange is reused) instead of from a second scan of the input. Every value here is an associative
 combination (minimum, maximum, sum, count, first, previous, next, last n), which is what
 makes the split exact. With no key the summary has one row per slice and is broadcast: its
 size is bounded by the slice count, not by the data.
@@ -104,7 +106,7 @@ def running_min(name: str, value: Column, peers: bool = False) -> Scan:
     return Scan(
         name,
         lambda w: F.min(value).over(_frame(w, peers)),
-        lambda local, order: F.min(value),
+        lambda local, order: F.min(local),
         lambda total, ws: F.min(total).over(ws.rowsBetween(*_BEFORE)),
         lambda a, b: F.least(a, b),
     )
@@ -115,7 +117,7 @@ def running_max(name: str, value: Column, peers: bool = False) -> Scan:
     return Scan(
         name,
         lambda w: F.max(value).over(_frame(w, peers)),
-        lambda local, order: F.max(value),
+        lambda local, order: F.max(local),
         lambda total, ws: F.max(total).over(ws.rowsBetween(*_BEFORE)),
         lambda a, b: F.greatest(a, b),
     )
@@ -126,7 +128,7 @@ def max_before(name: str, value: Column) -> Scan:
     return Scan(
         name,
         lambda w: F.max(value).over(w.rowsBetween(*_BEFORE)),
-        lambda local, order: F.max(value),
+        lambda local, order: F.greatest(F.max(local), F.max(value)),
         lambda total, ws: F.max(total).over(ws.rowsBetween(*_BEFORE)),
         lambda a, b: F.greatest(a, b),
     )
@@ -141,7 +143,7 @@ def running_sum(name: str, value: Column, peers: bool = False) -> Scan:
     return Scan(
         name,
         lambda w: F.sum(value).over(_frame(w, peers)),
-        lambda local, order: F.sum(value),
+        lambda local, order: F.max_by(local, order),
         lambda total, ws: F.sum(total).over(ws.rowsBetween(*_BEFORE)),
         _add_nullable,
     )
@@ -153,7 +155,7 @@ def running_count(name: str, value: Column | None = None, peers: bool = False) -
     return Scan(
         name,
         lambda w: F.count(value).over(_frame(w, peers)),
-        lambda local, order: F.count(value),
+        lambda local, order: F.max(local),
         lambda total, ws: F.sum(total).over(ws.rowsBetween(*_BEFORE)),
         lambda a, b: a + F.coalesce(b, F.lit(0)),
     )
@@ -164,7 +166,7 @@ def first_of(name: str, value: Column) -> Scan:
     return Scan(
         name,
         lambda w: F.first(value).over(w.rowsBetween(*_RUNNING)),
-        lambda local, order: F.min_by(value, order),
+        lambda local, order: F.first(local),
         lambda total, ws: F.first(total).over(ws.rowsBetween(*_BEFORE)),
         lambda a, b: F.coalesce(b, a),
     )
@@ -176,7 +178,7 @@ def previous(name: str, value: Column) -> Scan:
     return Scan(
         name,
         lambda w: F.lag(boxed).over(w),
-        lambda local, order: F.max_by(boxed, order),
+        lambda local, order: F.max_by(boxed, F.struct(order, local.isNull())),
         lambda total, ws: F.lag(total).over(ws),
         lambda a, b: F.coalesce(a, b).getField("v"),
     )
@@ -188,7 +190,7 @@ def following(name: str, value: Column) -> Scan:
     return Scan(
         name,
         lambda w: F.lead(boxed).over(w),
-        lambda local, order: F.min_by(boxed, order),
+        lambda local, order: F.min_by(boxed, F.struct(order, local.isNull())),
         lambda total, ws: F.lead(total).over(ws),
         lambda a, b: F.coalesce(a, b).getField("v"),
     )
@@ -229,8 +231,8 @@ def keyed_scan(
     """Add one column per scan: its running value per ``keys`` in ``order``.
 
     ``order[0]`` is numeric and decides the slices; the full ``order`` must be unique within
-    a key (or, for ``peers`` scans, rows with equal order share a result). Keys must be
-    non-null.
+    a key (or, for ``peers`` scans, rows with equal order share a result). A null key is a
+    key like any other.
     """
     keys, order = list(keys), list(order)
     sliced = with_slices(df, order[0], slices, bounds_from)
@@ -245,10 +247,15 @@ def keyed_scan(
     carried = totals.select(
         *part, *[s.carry(F.col(f"_t_{s.name}"), ws).alias(f"_c_{s.name}") for s in scans]
     )
+    carried = carried.select(*[F.col(c).alias(f"_k_{c}") for c in part],
+                             *[F.col(f"_c_{s.name}") for s in scans])
     if not keys:
         # One row per slice: bounded by the slice count, so broadcasting it is safe.
         carried = F.broadcast(carried)
-    joined = local.join(carried, part, "left")
+    # Null-safe equality: a null key is a group like any other, and the planner infers no
+    # extra null filter for one side, so both sides keep the same shuffle (reused).
+    on = [local[c].eqNullSafe(carried[f"_k_{c}"]) for c in part]
+    joined = local.join(carried, on, "left").drop(*[f"_k_{c}" for c in part])
     out = joined.withColumns(
         {s.name: s.combine(F.col(f"_l_{s.name}"), F.col(f"_c_{s.name}")) for s in scans}
     )
@@ -262,7 +269,7 @@ def min_before(name: str, value: Column) -> Scan:
     return Scan(
         name,
         lambda w: F.min(value).over(w.rowsBetween(*_BEFORE)),
-        lambda local, order: F.min(value),
+        lambda local, order: F.least(F.min(local), F.min(value)),
         lambda total, ws: F.min(total).over(ws.rowsBetween(*_BEFORE)),
         lambda a, b: F.least(a, b),
     )
