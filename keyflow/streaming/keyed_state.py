@@ -187,3 +187,68 @@ def event_time_deadlines_stream(df: DataFrame, key: str, time_col: str, event_ti
     marked = df.select(first, key, time_col, event_time).withWatermark(event_time, delay)
     return marked.groupBy(key).transformWithStateInPandas(
         DeadlineTimers(key, time_col, order, deadline_after, scale_ms), schema, "Append", "EventTime")
+
+
+class RunningOver(StatefulProcessor):
+    """``count`` and ``sum`` over (partition by key order by time), RANGE frame, on a stream.
+
+    Rows wait in list state until the watermark passes their time (an event-time timer per
+    time value); then they are released in time order, rows with equal time together, each
+    with the key's count and sum up to its time. Totals so far live in value state.
+    """
+
+    def __init__(self, key: str, time_col: str, value: str, seq: str, scale_ms: int):
+        self.key, self.time_col, self.value, self.seq, self.scale_ms = key, time_col, value, seq, scale_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("buffer", StructType([
+            StructField("seq", LongType()), StructField("t", LongType()), StructField("v", LongType())]))
+        self.totals = handle.getValueState("totals", StructType([
+            StructField("cnt", LongType()), StructField("total", LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        values = pdf[self.value].astype("Int64")
+        self.buffer.appendList([(int(s), int(t), None if pd.isna(v) else int(v))
+                                for s, t, v in zip(pdf[self.seq], pdf[self.time_col], values)])
+        for t in sorted(set(int(t) for t in pdf[self.time_col])):
+            self.handle.registerTimer(t * self.scale_ms)
+        yield pd.DataFrame(columns=[self.seq, self.key, self.time_col, self.value, "cnt", "sum"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        due = expiredTimerInfo.getExpiryTimeInMs() // self.scale_ms
+        held = list(self.buffer.get()) if self.buffer.exists() else []
+        ready = sorted((r for r in held if r[1] <= due), key=lambda r: (r[1], r[0]))
+        waiting = [r for r in held if r[1] > due]
+        if waiting:
+            self.buffer.put(waiting)
+        else:
+            self.buffer.clear()
+        cnt, total = self.totals.get() if self.totals.exists() else (0, None)
+        out = []
+        for t in sorted(set(r[1] for r in ready)):
+            peers = [r for r in ready if r[1] == t]
+            cnt += len(peers)
+            sums = [r[2] for r in peers if r[2] is not None]
+            if sums:
+                total = (total or 0) + sum(sums)
+            out += [(r[0], key[0], r[1], r[2], cnt, total) for r in peers]
+        self.totals.update((cnt, total))
+        yield pd.DataFrame(out, columns=[self.seq, self.key, self.time_col, self.value, "cnt", "sum"])
+
+    def close(self) -> None:
+        pass
+
+
+def running_over_stream(df: DataFrame, key: str, time_col: str, event_time: str, value: str, delay: str,
+                        seq: str = "seq", scale_ms: int = 1000) -> DataFrame:
+    """Streaming RANGE ``OVER`` count and sum per key, emitted once the watermark passes each
+    row's time. ``time_col`` holds epoch numbers in units of ``scale_ms`` milliseconds."""
+    tune_session(df.sparkSession)
+    schema = StructType([StructField(seq, LongType()), df.schema[key], StructField(time_col, LongType()),
+                         StructField(value, LongType()), StructField("cnt", LongType()),
+                         StructField("sum", LongType())])
+    marked = df.select(seq, key, time_col, value, event_time).withWatermark(event_time, delay)
+    return marked.groupBy(key).transformWithStateInPandas(
+        RunningOver(key, time_col, value, seq, scale_ms), schema, "Append", "EventTime")

@@ -164,3 +164,27 @@ def test_running_count_by_bucket_across_batches(spark, tmp_path):
     batch = keyed_scan(spark.createDataFrame(rows_all, "seq long, pos int, word string"), ["word"], ["seq", "pos"],
                        [running_count("count")])
     assert got == sorted((r.seq, r["count"]) for r in batch.collect())
+
+
+def test_running_over_stream_releases_peers_together(spark, tmp_path):
+    from keyflow.operators import rolling
+    from keyflow.streaming.keyed_state import running_over_stream
+
+    rnd = random.Random(21)
+    rows, t = [], 1_700_000_000
+    for seq in range(1, 241):
+        t += rnd.choice([0, 0, 1, 2, 5])
+        rows.append((seq, rnd.choice(["A", "B", "C"]), t, None if rnd.random() < 0.1 else rnd.randint(15, 26)))
+    folder = str(tmp_path / "in")
+    schema = "seq long, class_name string, ts long, age int"
+    for part in range(3):
+        spark.createDataFrame(rows[part * 80:(part + 1) * 80], schema).coalesce(1).write.mode("append").parquet(folder)
+    # A made-up record far in the future closes every earlier time.
+    spark.createDataFrame([(9999, "~end", t + 100_000, 1)], schema).coalesce(1).write.mode("append").parquet(folder)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(folder)
+    out = running_over_stream(stream.withColumn("et", F.timestamp_seconds("ts")), "class_name", "ts", "et", "age",
+                              "10 seconds")
+    _run(out, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    got = sorted((r.seq, r.cnt, r["sum"]) for r in spark.read.parquet(str(tmp_path / "out")).where("seq != 9999").collect())
+    want = rolling.over_running_range(spark.createDataFrame(rows, schema), "class_name", "ts", ["age"])
+    assert got == sorted((r.seq, r.cnt, r.sum_age) for r in want.collect())
