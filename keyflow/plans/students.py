@@ -23,6 +23,11 @@ def students(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "student_rows")
 
 
+def seq_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table's arrival column, shared by every job's slice boundaries."""
+    return students(spark, data_dir).select("seq")
+
+
 # --- windows in SQL -------------------------------------------------------------------
 
 CLASS_TUMBLE_SQL = """
@@ -92,25 +97,29 @@ def _classed(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
 
 def class_min_age_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class, after every record, the whole record with the lowest age so far."""
-    out = rolling.rolling_min_by(_classed(spark, data_dir, "age"), "class_name", "age", RECORD)
+    out = rolling.rolling_min_by(_classed(spark, data_dir, "age"), "class_name", "age", RECORD,
+                                 bounds_from=seq_bounds(spark, data_dir))
     return out.select("seq", "class_name", *[F.col(f"best.{c}").alias(c) for c in ["rec_seq", *RECORD]])
 
 
 def class_max_age_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class, after every record, the whole record with the highest age so far."""
-    out = rolling.rolling_max_by(_classed(spark, data_dir, "age"), "class_name", "age", RECORD)
+    out = rolling.rolling_max_by(_classed(spark, data_dir, "age"), "class_name", "age", RECORD,
+                                 bounds_from=seq_bounds(spark, data_dir))
     return out.select("seq", "class_name", *[F.col(f"best.{c}").alias(c) for c in ["rec_seq", *RECORD]])
 
 
 def class_min_age_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class, the lowest age so far, with id and name of the class's first record."""
-    out = rolling.rolling_min_with_first(_classed(spark, data_dir, "age"), "class_name", "age", ["id", "name"])
+    out = rolling.rolling_min_with_first(_classed(spark, data_dir, "age"), "class_name", "age", ["id", "name"],
+                                         bounds_from=seq_bounds(spark, data_dir))
     return out.select("seq", "class_name", "first.id", "first.name", F.col("min_value").alias("age"))
 
 
 def class_reduce_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class, a running summary: largest id, greatest name, smallest age, each on its own."""
-    out = rolling.rolling_reduce(_classed(spark, data_dir), "class_name", largest=["id", "name"], smallest=["age"])
+    out = rolling.rolling_reduce(_classed(spark, data_dir), "class_name", largest=["id", "name"], smallest=["age"],
+                                 bounds_from=seq_bounds(spark, data_dir))
     return out.select("seq", "class_name", "id", "name", "age")
 
 
@@ -171,7 +180,7 @@ WINDOW w AS (PARTITION BY class_name ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDI
 def age_count_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add and withdraw messages of the per-age count of ids, in arrival order."""
     kept = students(spark, data_dir).where(F.col("age").isNotNull())
-    return rolling.retract_changelog(kept, "age", "id")
+    return rolling.retract_changelog(kept, "age", "id", bounds_from=seq_bounds(spark, data_dir))
 
 
 AGE_COUNT_RETRACT_CHANGELOG_SQL = """
