@@ -70,3 +70,12 @@ def test_scan_plan_has_no_single_partition_exchange(spark):
     assert "SinglePartition" not in plan
     assert "hashpartitioning(k#" in plan.replace(" ", "") or "hashpartitioning(k" in plan
     assert "PythonUDF" not in plan and "ArrowEval" not in plan
+
+
+def test_scan_on_empty_and_constant_order(spark):
+    empty = spark.createDataFrame([], "seq long, k int, v double")
+    assert keyed_scan(empty, ["k"], ["seq"], [running_count("n")], slices=4).count() == 0
+    same = spark.createDataFrame([(5, 1, 1.0), (5, 2, 2.0), (5, None, 3.0)], "seq long, k int, v double")
+    out = keyed_scan(same, ["k"], ["seq"], [running_sum("s", F.col("v"))], slices=4)
+    assert sorted((r.k, r.s) for r in out.collect() if r.k is not None) == [(1, 1.0), (2, 2.0)]
+    assert [r.s for r in out.collect() if r.k is None] == [3.0]
