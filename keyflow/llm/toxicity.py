@@ -30,10 +30,14 @@ ATTACK = re.compile(r"\b(?:shut up|kill yourself|go to hell|hate you|you(?: are|
 _WORD = re.compile(r"[^\W\d_]+")
 
 #: Labelled documents of each label in the sample, and the longest that is taken.
-SAMPLE_DOCS, SAMPLE_CHARS = 1500, 20_000
-#: Lengths of word beginnings, lists that learned terms are dealt into, terms of the classifier.
-BEGINNINGS, LEARNED_VOTERS, CLASSIFIER_TERMS = (4, 5, 6), 8, 3000
-ROUNDS = 40
+SAMPLE_DOCS, SAMPLE_CHARS = 1000, 20_000
+#: Lengths of word beginnings, and lists that learned terms are dealt into.
+BEGINNINGS, LEARNED_VOTERS = (4, 5, 6, 7), 8
+#: Standard deviations by which a term's shares in toxic and clean documents must differ,
+#: rounds of the label model, and the weight of a known insult before learning.
+SURPRISE, ROUNDS, INSULT_WEIGHT = 5.0, 20, 3.0
+#: Steps of the classifier's training, and how strongly weights are held to their start.
+STEPS, HOLD = 300, 1e-4
 
 
 def terms(text: str) -> set[str]:
@@ -114,27 +118,32 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(raw, -50, 50)))
 
 
-def train_classifier(bags: list[set[str]], target: np.ndarray, base_rate: float) -> ToxicityModel:
-    """Logistic regression on soft labels; the bias is set for the label's share in all data."""
+def train_classifier(bags: list[set[str]], target: np.ndarray) -> ToxicityModel:
+    """Logistic regression on soft labels, over the terms whose shares differ beyond chance."""
     with_label, without = Counter(), Counter()
     for bag, p in zip(bags, target):
         (with_label if p > 0.5 else without).update(bag)
-    ones = max((target > 0.5).sum(), 1), max((target <= 0.5).sum(), 1)
-    apart = {t: abs(with_label[t] / ones[0] - without[t] / ones[1]) for t in with_label | without if with_label[t] + without[t] >= 3}
-    chosen = sorted(apart, key=lambda t: (-apart[t], t))[:CLASSIFIER_TERMS]
+    toxic, clean = max((target > 0.5).sum(), 1), max((target <= 0.5).sum(), 1)
+    kept = [t for t in with_label | without if with_label[t] + without[t] >= 3]
+    a, b = (np.array([c[t] for t in kept], float) for c in (with_label, without))
+    share = (a + b + 1) / (toxic + clean + 2)
+    surprise = np.abs(a / toxic - b / clean) / np.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
+    # Only terms whose shares differ beyond chance; thousands of others would be learned by heart.
+    chosen = [t for t, s in sorted(zip(kept, surprise), key=lambda x: (-x[1], x[0])) if s >= SURPRISE]
+    chosen += sorted((INSULTS | CONTEMPT) - set(chosen))
     number = {t: i for i, t in enumerate(chosen)}
     pairs = np.array([(i, number[t]) for i, bag in enumerate(bags) for t in sorted(number.keys() & bag)], np.int64).reshape(-1, 2)
     doc, term = pairs.T
-    weight, bias, speed = np.zeros(len(chosen)), 0.0, np.full(len(chosen) + 1, 1e-6)
-    for _ in range(200):
+    # Insults start with a weight, and are held to it where the sample says little.
+    prior = np.array([INSULT_WEIGHT * (t in INSULTS or t in CONTEMPT) for t in chosen])
+    weight, bias, speed = prior.copy(), 0.0, np.full(len(chosen) + 1, 1e-6)
+    for _ in range(STEPS):
         raw = np.bincount(doc, weight[term], len(bags)) + bias
         error = 1 / (1 + np.exp(-np.clip(raw, -50, 50))) - target
-        slope = np.r_[np.bincount(term, error[doc], len(chosen)) / len(bags) + 1e-4 * weight, error.mean()]
+        slope = np.r_[np.bincount(term, error[doc], len(chosen)) / len(bags) + HOLD * (weight - prior), error.mean()]
         speed += slope**2
         change = 0.3 * slope / np.sqrt(speed)
         weight, bias = weight - change[:-1], bias - change[-1]
-    rate, seen = (np.clip(x, 0.001, 0.999) for x in (base_rate, target.mean() if len(target) else 0.5))
-    bias += np.log(rate / (1 - rate)) - np.log(seen / (1 - seen))
     return ToxicityModel(dict(zip(chosen, weight.tolist())), float(bias))
 
 
@@ -145,7 +154,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     documents, only the list of insults speaks.
     """
     labels = labels.where("toxic is not null").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
-    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     drawn = [labels.where(F.col("toxic") == x).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS) for x in (True, False)]
     # The drawn labels are at most twice SAMPLE_DOCS rows.
     sample = (
@@ -153,11 +161,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         .join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").toPandas().sort_values(["doc_id", "text"])
     )
     if sample["toxic"].nunique() < 2:
-        return ToxicityModel({w: 3.0 for w in INSULTS | CONTEMPT}, -2.0)
+        return ToxicityModel({w: INSULT_WEIGHT for w in INSULTS | CONTEMPT}, -2.0)
     texts, toxic = sample["text"].tolist(), sample["toxic"].to_numpy(bool)
     bags = [terms(t) for t in texts]
     target = posterior_labels(votes(texts, bags, learned_terms(bags, toxic)))
-    return train_classifier(bags, target, counts[True] / sum(counts.values()))
+    return train_classifier(bags, target)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
