@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 NO_RANK = np.int32(2**31 - 1)
 _FREE = np.uint32(2**32 - 1)
 #: Different chunks remembered by a worker before it starts afresh, and characters per group.
-REMEMBERED, GROUP_CHARS = 900_000, 3_000_000
+REMEMBERED, GROUP_CHARS = 400_000, 2_000_000
 #: White space to Python that is not white space to the tokenizer.
 SEPARATOR_CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
 

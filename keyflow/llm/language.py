@@ -21,9 +21,9 @@ from keyflow.llm.runtime import ship_package
 from keyflow.sources.tables import read_table
 
 #: The fitted sample of each language: documents, and characters in all of them.
-SAMPLE_DOCS, SAMPLE_CHARS = 200, 30_000
+SAMPLE_DOCS, SAMPLE_CHARS = 200, 20_000
 #: Different letters told apart; a text is parsed in stretches of this many characters.
-LETTERS, STRETCH, GROUP_CHARS = 100, 1024, 4_000_000
+LETTERS, STRETCH, GROUP_CHARS = 100, 1024, 2_000_000
 UNKNOWN = "und"
 
 
@@ -91,16 +91,16 @@ class LanguageModel:
         tables, starts, total = [], [], 0
         for source, code, target in self.automata:
             states = int(target.max(initial=0)) + 1
-            first = np.full(self.width, total)
+            first = np.full(self.width, total, np.int32)
             first[code[source == 0]] = target[source == 0] + total
             table = np.tile(first * 2 + 1, (states, 1))
             table[source, code] = 2 * (target + total)
             table[0] = 2 * first
-            table[:, -1] = 2 * (np.arange(states) + total)
+            table[:, -1] = 2 * (np.arange(states, dtype=np.int32) + total)
             tables.append(table)
             starts.append(total)
             total += states
-        return np.concatenate(tables).astype(np.int32).ravel(), np.array(starts, np.int32)
+        return np.concatenate(tables).ravel(), np.array(starts, np.int32)
 
     def encode(self, text: str) -> np.ndarray:
         """Codes of a text in lower case, with runs of other characters than letters as one."""

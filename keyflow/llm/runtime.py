@@ -12,12 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 import keyflow
 from keyflow.session import checkpoint_root
 
+BATCH_ROWS = 2000
+
 # The package archive given to each Spark application; the folders go when Python ends.
 _ARCHIVES: dict[str, tempfile.TemporaryDirectory] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let executors import this package, also where it is not installed on them."""
+    """Let executors import this package, also where it is not installed on them.
+
+    Batches sent to Python are kept to a size that suits rows with whole documents in them.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     context = spark.sparkContext
     if context.applicationId in _ARCHIVES:
         return
