@@ -10,9 +10,9 @@ order column), and evaluates in three steps:
 3. per key, the value carried in from earlier slices, a window over the summary table,
    which holds at most one row per slice for any key however hot; joined back and combined.
 
-Only the small summary table is shuffled a second time. Every summary is written in terms
-of the running column, so it is computed from the same shuffle as the running values
-(the exchange is reused) instead of from a second scan of the input. Every value here is an associative
+The rows are shuffled once, by key and slice; only the summary table is shuffled again. Every
+summary is written in terms of the running column, so it can be computed from the same
+shuffle as the running values. Every value here is an associative
 combination (minimum, maximum, sum, count, first, previous, next, last n), which is what
 makes the split exact. With no key the summary has one row per slice and is broadcast: its
 size is bounded by the slice count, not by the data.
@@ -220,6 +220,13 @@ def last_n(name: str, value: Column, n: int, element_type: str = "double") -> Sc
     )
 
 
+def _filled(key: Column, kind: str) -> Column:
+    """A key without nulls, of a type that shuffles well; null keys are told apart elsewhere."""
+    if kind in ("tinyint", "smallint", "int", "bigint"):
+        return F.coalesce(key, F.lit(0).cast(kind))
+    return F.coalesce(key.cast("string"), F.lit(""))
+
+
 def keyed_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -236,14 +243,20 @@ def keyed_scan(
     """
     keys, order = list(keys), list(order)
     sliced = with_slices(df, order[0], slices, bounds_from)
-    part = [*keys, SLICE]
+    # Windows, summaries and the join all go by the same non-null columns and plain equality,
+    # so the rows keep the partitioning of their one shuffle up to the end.
+    kinds, groups = dict(df.dtypes), {}
+    for i, k in enumerate(keys):
+        groups |= {f"_null_{i}": F.col(k).isNull(), f"_key_{i}": _filled(F.col(k), kinds.get(k, "string"))}
+    sliced = sliced.withColumns(groups) if groups else sliced
+    part = [*groups, SLICE]
     w = Window.partitionBy(*part).orderBy(*order)
     local = sliced.withColumns({f"_l_{s.name}": s.local(w) for s in scans})
     order_key = F.struct(*[F.col(c) for c in order])
     totals = local.groupBy(*part).agg(
         *[s.total(F.col(f"_l_{s.name}"), order_key).alias(f"_t_{s.name}") for s in scans]
     )
-    ws = Window.partitionBy(*keys).orderBy(SLICE) if keys else Window.orderBy(SLICE)
+    ws = Window.partitionBy(*groups).orderBy(SLICE) if keys else Window.orderBy(SLICE)
     carried = totals.select(
         *part, *[s.carry(F.col(f"_t_{s.name}"), ws).alias(f"_c_{s.name}") for s in scans]
     )
@@ -252,14 +265,12 @@ def keyed_scan(
     if not keys:
         # One row per slice: bounded by the slice count, so broadcasting it is safe.
         carried = F.broadcast(carried)
-    # Null-safe equality: a null key is a group like any other, and the planner infers no
-    # extra null filter for one side, so both sides keep the same shuffle (reused).
-    on = [local[c].eqNullSafe(carried[f"_k_{c}"]) for c in part]
+    on = [local[c] == carried[f"_k_{c}"] for c in part]
     joined = local.join(carried, on, "left").drop(*[f"_k_{c}" for c in part])
     out = joined.withColumns(
         {s.name: s.combine(F.col(f"_l_{s.name}"), F.col(f"_c_{s.name}")) for s in scans}
     )
-    helpers = [SLICE, *[f"_{p}_{s.name}" for s in scans for p in ("l", "c")]]
+    helpers = [*part, *[f"_{p}_{s.name}" for s in scans for p in ("l", "c")]]
     return out.drop(*helpers)
 
 

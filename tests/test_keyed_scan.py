@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 import random
 
 from pyspark.sql import Window
@@ -68,7 +69,8 @@ def test_scan_plan_has_no_single_partition_exchange(spark):
         keyed_scan(df, ["k"], ["seq"], [running_min("mn", F.col("v"))], slices=8).explain()
     plan = out.getvalue()
     assert "SinglePartition" not in plan
-    assert "hashpartitioning(k#" in plan.replace(" ", "") or "hashpartitioning(k" in plan
+    # Key (its null flag and filled value) and slice together decide where a row goes.
+    assert re.search(r"hashpartitioning\(_null_0#\d+, _key_0#\d+, _slice#\d+, ", plan)
     assert "PythonUDF" not in plan and "ArrowEval" not in plan
 
 

@@ -9,6 +9,7 @@ import io
 import pytest
 
 from keyflow.plans import keyed_time, sensors, students, text, traces
+from keyflow.session import SESSION_SETTINGS
 
 PYTHON_STAGES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -43,3 +44,19 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<line:string>" in plan
     plan = plan_of(students.student_bind_by_position(spark, sf001))
     assert "ReadSchema: struct<seq:bigint,id:int,name:string>" in plan
+
+
+@pytest.mark.parametrize("job", [sensors.sensor_jump_alert, students.class_min_age_record, students.class_over_running])
+def test_keyed_scans_shuffle_their_rows_once(spark, sf001, job, monkeypatch):
+    """Without broadcasts, the side of the final join that holds all rows has one exchange."""
+    monkeypatch.setitem(SESSION_SETTINGS, "spark.sql.adaptive.enabled", "false")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    while "Join" not in plan.nodeName():
+        plan = plan.children().head()
+    assert plan.children().head().toString().count("Exchange hashpartitioning") == 1

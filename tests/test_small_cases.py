@@ -63,12 +63,12 @@ def test_split_and_union(spark):
 
 
 def test_retract_changelog(spark):
-    rows = [(1, "jack", 20), (2, "lala", 18), (3, "mack", 20), (4, "tom", 19), (5, "jerry", 19)]
+    rows = [(1, "Ines", 31), (2, "Omar", 31), (3, "Yuki", 27), (4, "Pavel", 31), (5, "Ada", 27)]
     df = spark.createDataFrame(rows, "seq long, name string, age int").withColumn("id", F.col("seq"))
     out = rolling.retract_changelog(df, "age", "id")
     got = [(r.is_add, r.age, r.cnt) for r in out.orderBy("seq", "is_add").collect()]
-    assert got == [(True, 20, 1), (True, 18, 1), (False, 20, 1), (True, 20, 2), (True, 19, 1),
-                   (False, 19, 1), (True, 19, 2)]
+    assert got == [(True, 31, 1), (False, 31, 1), (True, 31, 2), (True, 27, 1), (False, 31, 2),
+                   (True, 31, 3), (False, 27, 1), (True, 27, 2)]
 
 
 def sensors(spark):

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from keyflow.functions.parsing import keyed_time_fields, sensor_fields
+from keyflow.functions.parsing import delimited_fields, keyed_time_fields, sensor_fields
 from keyflow.functions.tokens import tokens
 
 
@@ -34,6 +34,8 @@ def test_sensor_lines_accept_and_reject(spark):
         "17\t23.4\t1709251300": None, "17 23,4 1709251300": None, "17 n/a 1709251300": None,
         "sensor17 23.4 1709251300": None, "17 23.4": None, "99999999999 1.0 1": None,
         "1 .5 1": None, "1 5. 1": None,
+        # A line break is no part of a number, also at its end.
+        "17 23.4 1709251300\r": None, "17 23.4 1709251300\n": None, "17\n 23.4 5": None, "17 23.4\r\n 5": None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "line string")
     got = {r.line: r.p for r in df.select("line", sensor_fields("line").alias("p")).collect()}
@@ -65,3 +67,11 @@ def test_keyed_time_lines(spark):
             assert r.p.ok and r.p.key == want[0], line
             assert r.ms == int(want[1].replace(tzinfo=dt.timezone.utc).timestamp() * 1000), line
     assert got["0001,2019-11-12 11:25:00"].ms == 1573557900000
+
+
+def test_line_breaks_after_fields_are_rejected(spark):
+    df = spark.createDataFrame([("a,2024-03-03 11:25:00\r",), ("a,2024-03-03 11:25:00\n",)], "line string")
+    assert df.where(keyed_time_fields("line")["ok"]).count() == 0
+    df = spark.createDataFrame([("1;x\r",), ("2\n;x",), ("3;x",)], "line string")
+    fields = delimited_fields("line", ";", [("n", "int"), ("t", "string")])
+    assert [r.n for r in df.where(fields["ok"]).select(fields["n"].alias("n")).orderBy("n").collect()] == [1, 3]
