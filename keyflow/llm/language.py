@@ -177,7 +177,8 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
         for texts in batches:
             yield shared.value.predict(texts.tolist())
 
-    return predict(text)
+    # Marked so, a result that is both filtered on and kept is computed once.
+    return predict.asNondeterministic()(text)
 
 
 def in_a_language(docs: DataFrame) -> DataFrame:

@@ -178,7 +178,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for texts in batches:
             yield pd.Series(shared.value.score(texts.tolist()))
 
-    return docs.withColumn("score", score("text"))
+    # Marked so, a score that is used twice is computed once.
+    return docs.withColumn("score", score.asNondeterministic()("text"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
