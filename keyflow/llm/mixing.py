@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.runtime import stored
+from keyflow.llm.runtime import written
 from keyflow.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -103,9 +103,9 @@ def shard_quotas(sizes: DataFrame, weights: list[int], most_repeats: int, block:
 
 def mixed(
     docs: DataFrame, weights: list[int] = (1, 2, 3), most_repeats: int = 3, seed: int = 1, block: int = BLOCK_WORDS,
-    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", out: str = "mix",
 ) -> DataFrame:
-    """``docs`` with a column ``mix``: what the mix takes of each document.
+    """``docs`` with a column ``out``, in place of any of that name: what the mix takes of each document.
 
     Its fields are size, source_size, target, whole (times the whole document is taken), and
     the word ranges [from, to) and [0, again) taken once more, the second where a selection
@@ -114,11 +114,13 @@ def mixed(
     times. The same rows and seed give the same mix; repeated rows are taken alike or follow
     one another in any order.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("_doc"), F.col(source_col).alias("_source"), F.col(id_col).alias("_id"), word_count(F.col(text_col)).alias("_size"))
+    # Numbered names cannot clash, and columns that the caller drops are never shuffled.
+    names = {f"_column{i}": c for i, c in enumerate(docs.columns) if c != out}
+    rows = docs.select(*(F.col(c).alias(n) for n, c in names.items()), F.col(source_col).alias("_source"), F.col(id_col).alias("_id"), word_count(F.col(text_col)).alias("_size"))
     draw = F.xxhash64("_id", F.lit(seed))
     documents = rows.select("_source", F.col("_size").alias("size"), draw.alias("_draw"))
     shards = documents.groupBy("_source").agg(F.ceil(F.count("*") / SHARD_DOCS).alias("_shards"))
-    shards = stored(shards)
+    shards = written(shards)
 
     def dealt(df: DataFrame) -> DataFrame:
         return (
@@ -126,7 +128,7 @@ def mixed(
             .withColumn("shard", F.pmod(F.col("_draw"), F.col("_shards"))).drop("_of", "_shards")
         )
 
-    quotas = stored(shard_quotas(dealt(documents).select(F.col("_source").alias("source"), "shard", "size"), list(weights), most_repeats, block))
+    quotas = written(shard_quotas(dealt(documents).select(F.col("_source").alias("source"), "shard", "size"), list(weights), most_repeats, block))
     quotas = quotas.select(F.col("source").alias("_of"), F.col("shard").alias("_shard"), "rank", "shard_size", "source_size", "target", "quota")
     placed = (
         dealt(rows.withColumn("_draw", draw))
@@ -150,7 +152,7 @@ def mixed(
         F.col("_size").alias("size"), "source_size", "target", F.floor(words / size).alias("whole"),
         start.alias("from"), end.alias("to"), again.alias("again"),
     )
-    return placed.select("_doc.*", taken.alias("mix"))
+    return placed.select(*(F.col(n).alias(c) for n, c in names.items()), taken.alias(out))
 
 
 def words_taken() -> Column:
@@ -164,17 +166,17 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     A document that is taken in part keeps its own white space between words; ``n_chars``,
     if there is such a column, is counted anew.
     """
-    chosen = mixed(docs)
+    chosen = mixed(docs, out="_mix")
     no_words = F.array().cast("array<string>")
-    partial = (F.col("mix.to") > F.col("mix.from")) | (F.col("mix.again") > 0)
+    partial = (F.col("_mix.to") > F.col("_mix.from")) | (F.col("_mix.again") > 0)
     words = F.when(partial, F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))).otherwise(no_words)
 
     def cut(start: Column, end: Column) -> Column:
         return F.when(end > start, F.array(F.array_join(F.slice(F.col("_words"), start.cast("int") + 1, (end - start).cast("int")), ""))).otherwise(no_words)
 
     texts = F.concat(
-        F.array_repeat("text", F.when(F.col("mix.size") > 0, F.col("mix.whole")).otherwise(0).cast("int")),
-        cut(F.col("mix.from"), F.greatest("mix.from", "mix.to")), cut(F.lit(0), F.col("mix.again")),
+        F.array_repeat("text", F.when(F.col("_mix.size") > 0, F.col("_mix.whole")).otherwise(0).cast("int")),
+        cut(F.col("_mix.from"), F.greatest("_mix.from", "_mix.to")), cut(F.lit(0), F.col("_mix.again")),
     )
     out = chosen.withColumn("_words", words).withColumn("text", F.explode(texts))
     if "n_chars" in docs.columns:

@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 import keyflow
-from keyflow.session import checkpoint_root
+from keyflow.session import checkpoint_root, scratch_path
 
 BATCH_ROWS = 2000
 
@@ -48,3 +48,14 @@ def stored(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Like ``stored``, as a table whose size the planner knows when it chooses a join.
+
+    A table under its broadcast threshold spares the other side a shuffle; a larger one is
+    joined by key.
+    """
+    path = f"{scratch_path(df.sparkSession, 'tables')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

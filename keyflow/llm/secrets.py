@@ -115,9 +115,9 @@ def without_live_secrets(docs: DataFrame) -> DataFrame:
     Where such spans overlap, the later one goes with the earlier. ``n_chars``, if there is
     such a column, is counted anew.
     """
-    found = scan_secrets(docs).select("row_key", F.filter("spans", lambda x: x["verdict"] == "live").alias("live"))
-    found = found.where(F.size("live") > 0).dropDuplicates(["row_key"])
-    text, at = F.col("text"), F.col("live")
+    found = scan_secrets(docs).select(F.col("row_key").alias("_row_key"), F.filter("spans", lambda x: x["verdict"] == "live").alias("_live"))
+    found = found.where(F.size("_live") > 0).dropDuplicates(["_row_key"])
+    text, at = F.col("text"), F.col("_live")
 
     def step(done: Column, span: Column) -> Column:
         """Append the text since the last span, and the span's label."""
@@ -130,7 +130,7 @@ def without_live_secrets(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     redacted = F.aggregate(at, start, step, lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text))))
     out = (
-        docs.withColumn("row_key", row_key(docs)).join(found, "row_key", "left")
+        docs.withColumn("_row_key", row_key(docs)).join(found, "_row_key", "left")
         .withColumn("text", F.when(at.isNotNull(), redacted).otherwise(text))
     )
     if "n_chars" in docs.columns:
