@@ -272,15 +272,3 @@ def keyed_scan(
     )
     helpers = [*part, *[f"_{p}_{s.name}" for s in scans for p in ("l", "c")]]
     return out.drop(*helpers)
-
-
-def min_before(name: str, value: Column) -> Scan:
-    """Smallest value of all strictly earlier rows; null for the first row. With the order
-    negated this is the smallest value of all *later* rows."""
-    return Scan(
-        name,
-        lambda w: F.min(value).over(w.rowsBetween(*_BEFORE)),
-        lambda local, order: F.least(F.min(local), F.min(value)),
-        lambda total, ws: F.min(total).over(ws.rowsBetween(*_BEFORE)),
-        lambda a, b: F.least(a, b),
-    )

@@ -42,14 +42,6 @@ def test_rise_alert_equals_sequential_scan(spark, data_root, scale):
     assert got == rise_alerts_by_scan(data_dir)
 
 
-def test_rise_alert_by_pointer_doubling_equals_scan(spark, odd):
-    """Every segment with more than one rise takes the pointer-doubling path."""
-    from keyflow.operators.alerts import rise_alerts
-
-    out = rise_alerts(sensors.readings(spark, odd), "sensor_id", "temperature", "received_at", long_segment=1)
-    assert sorted(tuple(r) for r in out.collect()) == rise_alerts_by_scan(odd)
-
-
 def test_daily_summary_adds_up(spark, sf001):
     summary = sensors.sensor_alert_daily_summary(spark, sf001)
     totals = summary.agg(F.sum("jumps"), F.sum("rises"), F.sum("lows")).collect()[0]

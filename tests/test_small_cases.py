@@ -94,6 +94,12 @@ def test_rise_alert_timers(spark):
     assert got == [(1, ts(0), ts(10)), (2, ts(16), ts(26))]
 
 
+def test_rise_alert_takes_text_and_null_keys(spark):
+    named = sensors(spark).withColumn("sensor_id", F.when(F.col("sensor_id") == 1, "north"))
+    out = alerts.rise_alerts(named, "sensor_id", "temperature", "received_at", 10_000_000)
+    assert {(r.sensor_id, r.armed_at, r.fired_at) for r in out.collect()} == {("north", ts(0), ts(10)), (None, ts(16), ts(26))}
+
+
 def test_late_rows_batch_rule(spark):
     times = [0, 2, 12, 1, 13, 2, 18, 1]
     df = spark.createDataFrame([(i + 1, "k", ts(1573557900 + t)) for i, t in enumerate(times)],
@@ -155,8 +161,6 @@ def test_rise_alert_long_segment_across_batches(spark):
             rows.append((seq, 1, temp, ts(clock)))
         df = spark.createDataFrame(rows, "seq long, sensor_id int, temperature double, received_at timestamp")
         got = sorted((r.armed_seq, r.fired_at) for r in alerts.rise_alerts(df, "sensor_id", "temperature", "received_at").collect())
-        doubled = sorted((r.armed_seq, r.fired_at) for r in alerts.rise_alerts(
-            df, "sensor_id", "temperature", "received_at", long_segment=100).collect())
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     want, prev, timer = [], 0.0, None
@@ -172,4 +176,3 @@ def test_rise_alert_long_segment_across_batches(spark):
     if timer:
         want.append((timer[0], timer[1] + dt.timedelta(seconds=10)))
     assert got == sorted(want)
-    assert doubled == sorted(want)
