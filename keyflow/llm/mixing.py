@@ -130,9 +130,12 @@ def mixed(
 
     quotas = written(shard_quotas(dealt(documents).select(F.col("_source").alias("source"), "shard", "size"), list(weights), most_repeats, block))
     quotas = quotas.select(F.col("source").alias("_of"), F.col("shard").alias("_shard"), "rank", "shard_size", "source_size", "target", "quota")
+    # Rows may hold whole texts. With their number given, partitions are not merged into larger ones.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = (
         dealt(rows.withColumn("_draw", draw))
         .join(quotas, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("shard") == F.col("_shard")))
+        .repartition(partitions, "rank", "shard")
         .withColumn("_end", F.sum("_size").over(Window.partitionBy("rank", "shard").orderBy(F.xxhash64("_draw"), "_id", "_size").rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_start", F.col("_end") - F.col("_size"))
     )
