@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import windows
-from keyflow.operators.watermarks import classify_lateness, running_max_time
+from keyflow.operators.keyed_scan import keyed_scan, running_count
+from keyflow.operators.watermarks import classify_lateness, lateness_status, running_max_time
 from keyflow.sources.csv_table import register_table
 from keyflow.sources.tables import read_table, split_keyed_time_lines
 
@@ -139,6 +140,80 @@ SELECT seq, key, window_start, status5 AS status FROM classified
 """
 
 
+def keyed_window_firings(spark: SparkSession, data_dir: str, lateness_s: int = 5) -> DataFrame:
+    """Every result of the keyed 3-second windows: the one at closing, and a corrected one for
+    each allowed late row.
+
+    The watermark never falls, so a window's on-time rows all come before its allowed ones, and
+    the rows that a corrected result covers are those up to the row that caused it.
+    """
+    window = ["key", "window_start", "window_end"]
+    kept = classified(spark, data_dir, lateness_s=lateness_s).where("status <> 'late'")
+    closing = kept.where("status = 'on_time'").groupBy(*window).agg(F.count(F.lit(1)).alias("cnt")).select(
+        *window, F.lit(1).alias("firing"), F.lit(None).cast("long").alias("cause_seq"), "cnt")
+    allowed = F.when(F.col("status") == "allowed", 1)
+    counted = keyed_scan(kept, ["key", "window_start"], ["seq"], [running_count("cnt"), running_count("again", allowed)],
+                         bounds_from=seq_bounds(spark, data_dir))
+    closed_before = (F.col("cnt") > F.col("again")).cast("int")
+    corrected = counted.where("status = 'allowed'").select(
+        *window, (F.col("again") + closed_before).cast("int").alias("firing"), F.col("seq").alias("cause_seq"), "cnt")
+    return closing.unionByName(corrected)
+
+
+KEYED_WINDOW_FIRINGS_SQL = _with_rows("").rstrip() + _CLASSIFIED_SQL + """
+, fired AS (
+  SELECT key, window_start, window_end, NULL::BIGINT AS cause_seq, count(*) AS cnt
+  FROM classified WHERE status5 = 'on_time' GROUP BY ALL
+  UNION ALL
+  SELECT a.key, a.window_start, a.window_end, a.seq, count(*)
+  FROM classified a JOIN classified b ON a.key = b.key AND a.window_start = b.window_start
+  WHERE a.status5 = 'allowed' AND (b.status5 = 'on_time' OR b.status5 = 'allowed' AND b.seq <= a.seq)
+  GROUP BY ALL
+)
+SELECT key, window_start, window_end,
+       CAST(row_number() OVER (PARTITION BY key, window_start ORDER BY cause_seq NULLS FIRST) AS INTEGER) AS firing,
+       cause_seq, cnt
+FROM fired
+"""
+
+
+def keyed_watermark_delay_comparison(spark: SparkSession, data_dir: str, delays_s: tuple[int, ...] = (0, 2, 3, 10)) -> DataFrame:
+    """What each watermark delay would cost: late rows, and 3-second windows short of rows or lost.
+
+    One pass counts the late rows of every window under all delays at once.
+    """
+    marked = classified(spark, data_dir, delay_s=0)
+
+    def late(delay_s: int) -> Column:
+        watermark = F.timestamp_micros(F.unix_micros("watermark") - F.lit(delay_s * SECOND_US))
+        return F.count(F.when(lateness_status(watermark, "window_end") == "late", 1))
+
+    per_window = marked.groupBy("key", "window_start").agg(
+        F.count(F.lit(1)).alias("rows"), F.array(*map(late, delays_s)).alias("late"))
+    by_delay = per_window.select("rows", F.posexplode("late").alias("at", "late"))
+    return by_delay.groupBy(F.element_at(F.array(*map(F.lit, delays_s)), F.col("at") + 1).alias("delay_s")).agg(
+        F.sum(F.col("rows") - F.col("late")).alias("on_time"), F.sum("late").alias("late"),
+        F.count(F.lit(1)).alias("windows"), F.count_if(F.col("late") > 0).alias("short_windows"),
+        F.count_if(F.col("late") == F.col("rows")).alias("lost_windows"),
+    )
+
+
+KEYED_WATERMARK_DELAY_COMPARISON_SQL = _with_rows("""
+, marked AS (
+  SELECT key, epoch_us(event_time) // 3000000 * 3000000 AS start_us,
+         max(epoch_us(event_time)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_us
+  FROM keyed
+), per_window AS (
+  SELECT delay_s, key, start_us, count(*) AS n,
+         count(*) FILTER (WHERE before_us - delay_s * 1000000 >= start_us + 3000000 - 1000) AS late
+  FROM marked, (SELECT unnest([0, 2, 3, 10]) AS delay_s) GROUP BY ALL
+)
+SELECT delay_s, CAST(sum(n - late) AS BIGINT) AS on_time, CAST(sum(late) AS BIGINT) AS late, count(*) AS windows,
+       count(*) FILTER (WHERE late > 0) AS short_windows, count(*) FILTER (WHERE late = n) AS lost_windows
+FROM per_window GROUP BY delay_s
+""")
+
+
 def keyed_late_rate_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of event time: rows on time, allowed late and late (5 s allowed lateness)."""
     out = classified(spark, data_dir, lateness_s=5).withColumn("hour_start", F.date_trunc("hour", "event_time"))

@@ -33,17 +33,24 @@ def seq_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 CLASS_TUMBLE_SQL = """
 SELECT class_name, count(1) AS cnt, sum(age) AS sum_age,
        window.start AS window_start, window.end AS window_end
-FROM (SELECT class_name, age, timestamp_seconds(ts) AS et
-      FROM {view} WHERE class_name IS NOT NULL AND ts IS NOT NULL)
-GROUP BY class_name, window(et, '{size}')
+FROM {view} WHERE class_name IS NOT NULL AND event_time IS NOT NULL
+GROUP BY class_name, window(event_time, '{size}')
 """
 
 
+def class_windows(records: DataFrame, size: str = "5 seconds") -> DataFrame:
+    """The class window SQL over a table or a stream of records with an ``event_time``.
+
+    On a stream in append mode, each window comes out once, when the watermark passes its end.
+    """
+    view = f"student_rows_{uuid.uuid4().hex[:8]}"
+    records.createOrReplaceTempView(view)
+    return records.sparkSession.sql(CLASS_TUMBLE_SQL.format(view=view, size=size))
+
+
 def class_tumble_sql_agg(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:
     """Per class and epoch-aligned tumbling window of event time: count and sum of ages."""
-    view = f"student_rows_{uuid.uuid4().hex[:8]}"
-    register_table(students(spark, data_dir), view)
-    return spark.sql(CLASS_TUMBLE_SQL.format(view=view, size=size))
+    return class_windows(students(spark, data_dir).withColumn("event_time", F.timestamp_seconds("ts")), size)
 
 
 CLASS_TUMBLE_AGG_SQL = """

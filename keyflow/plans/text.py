@@ -45,6 +45,25 @@ SELECT word, count(*) AS count FROM (SELECT unnest({TOKENS_OF_LINE}) AS word FRO
 """
 
 
+def word_tally_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words whose count in the ``word_tally`` table differs from a recount of the text lines.
+
+    ``stored`` is null for a word that the table lacks, ``actual`` 0 for one not in the text.
+    """
+    stored = read_table(spark, data_dir, "word_tally").select("word", F.col("count").alias("stored"))
+    actual = batch_word_count(spark, data_dir).withColumnRenamed("count", "actual")
+    both = stored.join(actual, "word", "full").withColumn("actual", F.coalesce("actual", F.lit(0)))
+    return both.where(~F.col("stored").eqNullSafe(F.col("actual")))
+
+
+WORD_TALLY_AUDIT_SQL = f"""
+WITH counted AS ({BATCH_WORD_COUNT_SQL})
+SELECT coalesce(w.word, c.word) AS word, w.count AS stored, coalesce(c.count, 0) AS actual
+FROM word_tally w FULL JOIN counted c ON c.word = w.word
+WHERE w.count IS DISTINCT FROM coalesce(c.count, 0)
+"""
+
+
 def token_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token: the line's seq, the token's position and the token."""
     return token_rows(lines(spark, data_dir).select("seq", "line")).select(
