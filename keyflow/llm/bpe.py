@@ -163,7 +163,7 @@ class WordTokenizer:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         fresh = chunks.difference(self.known)
-        unusual = {c for c in fresh if "'" in c or not c.isascii() and max(c) >= "ɐ"}
+        unusual = {c for c in fresh if "'" in c or not c.isascii() and max(c.lower()) >= "ɐ"}
         if any(x in " ".join(fresh) for x in self.special):
             unusual.update(c for c in fresh if any(x in c for x in self.special))
         for encode, some in ((self._encode_latin, fresh - unusual), (self._encode_by_library, unusual)):

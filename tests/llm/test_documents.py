@@ -109,7 +109,7 @@ def test_near_duplicates_reach_over_chains(spark):
 def test_word_tokenizer_equals_the_library():
     path = token_counts.default_vocabulary()
     draw, letters = random.Random(1), "ab c'sStTrReE 1é́-_.,\n\t<|endoftext|>ßσΣİ字\x1f\x85"
-    texts = ["", "aaa aaaaa", "it's I'LL 's", "naïve ÀÉÎ straße", "日本語 😀😀", "x" * 3000]
+    texts = ["", "aaa aaaaa", "it's I'LL 's", "naïve ÀÉÎ straße", "日本語 😀😀", "x" * 3000, "Ⱥ aȾb"]
     texts += ["".join(draw.choice(letters) for _ in range(draw.randrange(1, 60))) for _ in range(3000)]
     expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     assert [np.frombuffer(x, "<u4").tolist() for x in bpe.word_tokenizer(path).encode(texts)] == [x.ids for x in expected]
