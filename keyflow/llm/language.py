@@ -3,7 +3,8 @@
 Each language is a sample of labelled text in a suffix automaton, which accepts exactly the
 sample's substrings. A document is parsed into the longest phrases that occur in the sample,
 one after another. Text in the sample's language needs few phrases, so the language with the
-fewest, normalised by what it takes to point into its sample, wins.
+fewest, normalised by what it takes to point into its sample, wins. A character that a sample
+lacks cannot be pointed to and costs as much as writing it out.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from keyflow.sources.tables import read_table
 SAMPLE_DOCS, SAMPLE_CHARS = 200, 20_000
 #: Different letters told apart; a text is parsed in stretches of this many characters.
 LETTERS, STRETCH, GROUP_CHARS = 100, 1024, 2_000_000
+#: Bits that name one of all letters there are.
+LETTER_BITS = 17
 UNKNOWN = "und"
 
 
@@ -58,9 +61,13 @@ def suffix_automaton(codes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 class LanguageModel:
-    """Samples of several languages, ready to parse many documents at once."""
+    """Samples of several languages, ready to parse many documents at once.
+
+    A language whose sample has no letter is left out: nothing can be told from it.
+    """
 
     def __init__(self, samples: dict[str, str]):
+        samples = {x: text for x, text in samples.items() if any(map(str.isalpha, text))}
         self.languages = sorted(samples)
         counts = Counter(c for text in samples.values() for c in text.lower() if c.isalpha())
         self.letters = "".join(c for c, _ in counts.most_common(LETTERS))
@@ -84,9 +91,10 @@ class LanguageModel:
 
     @cached_property
     def table(self) -> tuple[np.ndarray, np.ndarray]:
-        """Next state * 2 + (1 if a phrase ended), for state and code; and each language's start.
+        """Next state * 2 + (1 if a phrase began), for state and code; and each language's start.
 
-        Where the automaton has no transition the phrase ends, and the character begins the next.
+        Where the automaton has no transition the character begins a phrase. One that the sample
+        lacks is a phrase of its own, after which the start state follows.
         """
         tables, starts, total = [], [], 0
         for source, code, target in self.automata:
@@ -95,7 +103,7 @@ class LanguageModel:
             first[code[source == 0]] = target[source == 0] + total
             table = np.tile(first * 2 + 1, (states, 1))
             table[source, code] = 2 * (target + total)
-            table[0] = 2 * first
+            table[0] = 2 * first + 1
             table[:, -1] = 2 * (np.arange(states, dtype=np.int32) + total)
             tables.append(table)
             starts.append(total)
@@ -107,8 +115,8 @@ class LanguageModel:
         codes = self.codes[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")]
         return codes[np.r_[True, (codes[1:] != 0) | (codes[:-1] != 0)]] if len(codes) else codes
 
-    def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Phrases that each encoded text needs in each language; no phrase crosses a stretch."""
+    def cost(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Bits that each encoded text needs in each language; no phrase crosses a stretch."""
         table, starts = self.table
         stretches = [(i, x[a:a + STRETCH]) for i, x in enumerate(texts) for a in range(0, len(x), STRETCH)]
         stretches.sort(key=lambda x: -len(x[1]))
@@ -118,14 +126,14 @@ class LanguageModel:
             row[:len(codes)] = codes
         grid = np.ascontiguousarray(grid.T)
         state = np.tile(starts[:, None], len(stretches))
-        ended = np.zeros(state.shape, np.int32)
+        begun, lacking = np.zeros((2, *state.shape), np.int32)
         for step, active in enumerate(np.searchsorted(-size, -np.arange(size.max(initial=0)), side="left")):
             after = table[state[:, :active] * self.width + grid[step, :active]]
-            ended[:, :active] += after & 1
+            begun[:, :active] += after & 1
             state[:, :active] = after >> 1
-        ended += state != starts[:, None]
+            lacking[:, :active] += state[:, :active] == starts[:, None]
         out = np.zeros((len(texts), len(starts)))
-        np.add.at(out, [i for i, _ in stretches], ended.T)
+        np.add.at(out, [i for i, _ in stretches], (begun - lacking).T * self.bits + LETTER_BITS * lacking.T)
         return out
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
@@ -138,7 +146,7 @@ class LanguageModel:
                 group.append((i, codes))
                 size += len(codes)
             if group and (size > GROUP_CHARS or i == len(texts) - 1):
-                cost = self.phrases([x for _, x in group]) * self.bits
+                cost = self.cost([x for _, x in group])
                 best = cost.argmin(axis=1)
                 least = cost.min(axis=1)
                 cost[np.arange(len(cost)), best] = np.inf

@@ -183,6 +183,17 @@ def test_automaton_accepts_exactly_the_substrings():
         assert (state >= 0) == (word in inside)
 
 
+# Made-up samples and texts.
+ENGLISH = "the weather was fine and the children went to the river with their friends " * 3
+GREEK = "ο καιρός ήταν καλός και τα παιδιά πήγαν στο ποτάμι με τους φίλους τους " * 3
+
+
+def test_short_samples_and_other_scripts_win_no_foreign_text():
+    model = language.LanguageModel({"en": ENGLISH, "el": GREEK, "blank": " \n ", "empty": "", "word": "oui", "two": "bonjour madame"})
+    texts = ["their friends were at the river", "τα παιδιά και οι φίλοι", "thechildrenwenttotheriver", "ταπαιδιάπήγανστοποτάμι", "oui"]
+    assert model.predict(texts)["lang"].tolist() == ["en", "el", "en", "el", "word"]
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     found = language.document_languages(spark, sf001).where("held_out").join(
         spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang"), "doc_id"
