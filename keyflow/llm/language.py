@@ -23,8 +23,8 @@ from keyflow.sources.tables import read_table
 
 #: The fitted sample of each language: documents, and characters in all of them.
 SAMPLE_DOCS, SAMPLE_CHARS = 200, 20_000
-#: Different letters told apart; a text is parsed in stretches of this many characters.
-LETTERS, STRETCH, GROUP_CHARS = 100, 1024, 2_000_000
+#: A text is parsed in stretches of this many characters, and so many characters at once.
+STRETCH, GROUP_CHARS = 1024, 2_000_000
 #: Bits that name one of all letters there are.
 LETTER_BITS = 17
 UNKNOWN = "und"
@@ -60,6 +60,39 @@ def suffix_automaton(codes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return tuple(triples.reshape(-1, 3).T)
 
 
+def packed_transitions(source: np.ndarray, code: np.ndarray, target: np.ndarray, states: int) -> tuple[np.ndarray, np.ndarray]:
+    """A sparse table of transitions, and the number by which it knows each state.
+
+    ``table[state + code]`` holds the state it belongs to and the next one; where the first is
+    another state, there is no such transition. States with many transitions are placed first,
+    each at a random number where all its places are free.
+    """
+    order = np.argsort(source, kind="stable")
+    source, code, target = source[order], code[order], target[order]
+    degree = np.bincount(source, minlength=states)
+    first = np.cumsum(degree) - degree
+    width, size = int(code.max(initial=0)) + 1, 4 * (len(source) + states)
+    owner, number = np.full(size + width, -1, np.int32), np.full(states, -1, np.int32)
+    taken, draw = np.zeros(size, bool), np.random.default_rng(0)
+    for count in np.unique(degree)[::-1]:
+        waiting = np.flatnonzero(degree == count)
+        while len(waiting):
+            at = draw.integers(0, size, len(waiting))
+            places = at[:, None] + code[first[waiting][:, None] + np.arange(count)]
+            # Of states that want the same place in one round, the first comes first.
+            claimed = np.full(size + width, len(waiting), np.int32)
+            np.minimum.at(claimed, places, np.arange(len(waiting), dtype=np.int32)[:, None])
+            fits = ((owner[places] < 0) & (claimed[places] == np.arange(len(waiting))[:, None])).all(axis=1) & ~taken[at]
+            fits[fits] = np.isin(np.arange(fits.sum()), np.unique(at[fits], return_index=True)[1])
+            number[waiting[fits]] = at[fits]
+            taken[at[fits]] = True
+            owner[places[fits]] = at[fits][:, None]
+            waiting = waiting[~fits]
+    table = np.stack([owner, np.zeros_like(owner)], axis=1)
+    table[number[source] + code, 1] = number[target]
+    return table.view(np.int64)[:, 0], number
+
+
 class LanguageModel:
     """Samples of several languages, ready to parse many documents at once.
 
@@ -70,45 +103,40 @@ class LanguageModel:
         samples = {x: text for x, text in samples.items() if any(map(str.isalpha, text))}
         self.languages = sorted(samples)
         counts = Counter(c for text in samples.values() for c in text.lower() if c.isalpha())
-        self.letters = "".join(c for c, _ in counts.most_common(LETTERS))
-        self.width = len(self.letters) + 3  # no letter, the known letters, another letter, padding
+        self.letters = "".join(c for c, _ in counts.most_common())
         coded = [self.encode(samples[x]) for x in self.languages]
         self.bits = np.array([np.log2(len(x) + 2) for x in coded])
-        self.automata = [suffix_automaton(x.tolist()) for x in coded]
+        self.first, self.starts, self.table = self._parser([suffix_automaton(x.tolist()) for x in coded])
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("codes", "table")}
+        return {k: v for k, v in self.__dict__.items() if k != "codes"}
 
     @cached_property
     def codes(self) -> np.ndarray:
-        """The code of every character."""
-        out = np.zeros(0x110000, np.uint8)
+        """The code of every character: 0 for no letter, then the known letters, then any other."""
+        out = np.zeros(0x110000, np.int32)
         other = np.frombuffer("".join(chr(c) for c in range(128, 0x110000) if chr(c).isalpha()).encode("utf-32-le"), "<u4")
         out[other] = len(self.letters) + 1
         out[[*range(97, 123)]] = len(self.letters) + 1
         out[[ord(c) for c in self.letters]] = np.arange(1, len(self.letters) + 1)
         return out
 
-    @cached_property
-    def table(self) -> tuple[np.ndarray, np.ndarray]:
-        """Next state * 2 + (1 if a phrase began), for state and code; and each language's start.
+    def _parser(self, automata: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The state after a phrase's first character, for language and code; start states; transitions.
 
         Where the automaton has no transition the character begins a phrase. One that the sample
         lacks is a phrase of its own, after which the start state follows.
         """
-        tables, starts, total = [], [], 0
-        for source, code, target in self.automata:
-            states = int(target.max(initial=0)) + 1
-            first = np.full(self.width, total, np.int32)
-            first[code[source == 0]] = target[source == 0] + total
-            table = np.tile(first * 2 + 1, (states, 1))
-            table[source, code] = 2 * (target + total)
-            table[0] = 2 * first + 1
-            table[:, -1] = 2 * (np.arange(states, dtype=np.int32) + total)
-            tables.append(table)
-            starts.append(total)
-            total += states
-        return np.concatenate(tables).ravel(), np.array(starts, np.int32)
+        sizes = [int(target.max()) + 1 for _, _, target in automata]
+        starts = np.cumsum([0, *sizes], dtype=np.int64)
+        source, code, target = (
+            np.concatenate([x[i] + (0 if i == 1 else at) for x, at in zip(automata, starts)] or [np.zeros(0, np.int64)]) for i in range(3)
+        )
+        begins = np.isin(source, starts[:-1])
+        table, number = packed_transitions(source[~begins], code[~begins], target[~begins], int(starts[-1]))
+        first = np.repeat(number[starts[:-1]][:, None], len(self.letters) + 2, axis=1)
+        first[np.searchsorted(starts, source[begins]), code[begins]] = number[target[begins]]
+        return first, number[starts[:-1]], table
 
     def encode(self, text: str) -> np.ndarray:
         """Codes of a text in lower case, with runs of other characters than letters as one."""
@@ -117,22 +145,24 @@ class LanguageModel:
 
     def cost(self, texts: list[np.ndarray]) -> np.ndarray:
         """Bits that each encoded text needs in each language; no phrase crosses a stretch."""
-        table, starts = self.table
         stretches = [(i, x[a:a + STRETCH]) for i, x in enumerate(texts) for a in range(0, len(x), STRETCH)]
         stretches.sort(key=lambda x: -len(x[1]))
         size = np.array([len(x) for _, x in stretches])
-        grid = np.zeros((len(stretches), STRETCH), np.uint8)
+        grid = np.zeros((len(stretches), STRETCH), np.int32)
         for row, (_, codes) in zip(grid, stretches):
             row[:len(codes)] = codes
         grid = np.ascontiguousarray(grid.T)
-        state = np.tile(starts[:, None], len(stretches))
+        state = np.tile(self.starts[:, None], len(stretches))
         begun, lacking = np.zeros((2, *state.shape), np.int32)
         for step, active in enumerate(np.searchsorted(-size, -np.arange(size.max(initial=0)), side="left")):
-            after = table[state[:, :active] * self.width + grid[step, :active]]
-            begun[:, :active] += after & 1
-            state[:, :active] = after >> 1
-            lacking[:, :active] += state[:, :active] == starts[:, None]
-        out = np.zeros((len(texts), len(starts)))
+            codes, before = grid[step, :active], state[:, :active]
+            found = self.table[before + codes].view(np.int32).reshape(*before.shape, 2)
+            begins = found[..., 0] != before
+            after = np.where(begins, self.first[:, codes], found[..., 1])
+            begun[:, :active] += begins
+            lacking[:, :active] += after == self.starts[:, None]
+            state[:, :active] = after
+        out = np.zeros((len(texts), len(self.starts)))
         np.add.at(out, [i for i, _ in stretches], (begun - lacking).T * self.bits + LETTER_BITS * lacking.T)
         return out
 

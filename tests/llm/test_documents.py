@@ -194,6 +194,16 @@ def test_short_samples_and_other_scripts_win_no_foreign_text():
     assert model.predict(texts)["lang"].tolist() == ["en", "el", "en", "el", "word"]
 
 
+def test_scripts_with_many_letters_are_told_apart():
+    # Made-up languages of 600 signs each, from one script, beside one that repeats 100 signs.
+    draw, signs = random.Random(2), [chr(0x4E00 + i) for i in range(1200)]
+    common = "".join(chr(0x5E00 + i) for i in range(100)) * 150
+    write = {"a": lambda n: "".join(draw.choices(signs[:600], k=n)), "b": lambda n: "".join(draw.choices(signs[600:], k=n))}
+    model = language.LanguageModel({"en": ENGLISH, "common": common, **{x: f(8000) for x, f in write.items()}})
+    texts = [write[x](40) for x in "ab" * 20]
+    assert model.predict([*texts, "the river"])["lang"].tolist() == [*"ab" * 20, "en"]
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     found = language.document_languages(spark, sf001).where("held_out").join(
         spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang"), "doc_id"
