@@ -20,8 +20,9 @@ from keyflow.sources.tables import read_table
 #: Tables, and the part of all axes that a query probes in each. On unrelated 64-dimensional
 #: vectors, where the nearest are hardly nearer than others, this finds over 0.95 of them.
 TABLES, PROBED = 4, 0.25
-#: Vectors of a bucket, and queries to it, that meet in one task; pairs compared in one step.
-CELL_ROWS, STEP_PAIRS = 50_000, 4_000_000
+#: Vectors of a bucket, and queries to it, that meet in one task; pairs compared in one step,
+#: and those of them compared exactly at once.
+CELL_ROWS, STEP_PAIRS, EXACT_PAIRS = 50_000, 4_000_000, 100_000
 
 
 def rotated(units: np.ndarray, table: int) -> np.ndarray:
@@ -49,18 +50,28 @@ def nearest_axes(units: np.ndarray, table: int, count: int) -> np.ndarray:
 
 
 def best_in_cell(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each query's k nearest of ``rows`` other than itself; ties go to the smaller id."""
+    """Each query's k nearest of ``rows`` other than itself; ties go to the smaller id.
+
+    Of equal vectors only the k + 1 smallest ids can be among them, and each step keeps k rows
+    a query, so copies and ties cost no more memory than other vectors.
+    """
+    rows = rows.sort_values("id")
     asked, units = unit_rows(queries["vector"]), unit_rows(rows["vector"])
-    ids, own, found = rows["id"].to_numpy(), queries["id"].to_numpy(), []
-    step = max(1, STEP_PAIRS // len(rows))
+    same = pd.Series([x.tobytes() for x in units])
+    few = (same.groupby(same, sort=False).cumcount() <= k).to_numpy()
+    units, ids, own, found = units[few], rows["id"].to_numpy()[few], queries["id"].to_numpy(), []
+    step = max(1, STEP_PAIRS // len(ids))
     for at in range(0, len(own), step):
         near = asked[at:at + step] @ units.T
         near[own[at:at + step, None] == ids[None, :]] = -np.inf
         least = np.partition(near, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(near), -2.0)
         q, r = np.nonzero(near >= np.maximum(least - 1e-9, -2)[:, None])
-        found.append(pd.DataFrame({"query_id": own[at + q], "vec_id": ids[r], "score": cosines(asked[at + q], units[r])}))
-    out = pd.concat(found).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-    return out.groupby("query_id").head(k)
+        parts = [slice(i, i + EXACT_PAIRS) for i in range(0, len(q), EXACT_PAIRS)]
+        score = np.concatenate([cosines(asked[at + q[i]], units[r[i]]) for i in parts] or [np.zeros(0)])
+        order = np.lexsort((r, -score, q))
+        best = order[np.arange(len(q)) - np.searchsorted(q, q) < k]
+        found.append(pd.DataFrame({"query_id": own[at + q[best]], "vec_id": ids[r[best]], "score": score[best]}))
+    return pd.concat(found)
 
 
 def probe(vectors: DataFrame, queries: DataFrame, k: int, tables: int, part: float) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from keyflow.llm import chats, components, nearest, vector_groups
@@ -42,6 +45,20 @@ def test_nearest_finds_nine_of_ten(spark, vectors):
     assert len(found) == 18 * 5 and hits >= 0.9 * len(found)
 
 
+def test_copies_and_ties_take_little_memory():
+    draw = np.random.default_rng(1)
+    copies = np.tile(draw.normal(size=64), (20_000, 1))
+    ties = np.concatenate([np.ones((20_000, 1)), draw.choice([-0.125, 0.125], (20_000, 63))], axis=1)
+    for vectors, query in ((copies, copies[0]), (ties, np.eye(64)[0])):
+        rows = pd.DataFrame({"id": draw.permutation(20_000), "vector": list(vectors)})
+        queries = pd.DataFrame({"id": [*range(3), *range(20_000, 20_197)], "vector": [query] * 200})
+        tracemalloc.start()
+        found = nearest.best_in_cell(queries, rows, 5).groupby("query_id")["vec_id"].agg(list)
+        assert tracemalloc.get_traced_memory()[1] < 500e6
+        tracemalloc.stop()
+        assert found[0] == [1, 2, 3, 4, 5] and found[2] == [0, 1, 3, 4, 5] and found[20_100] == [0, 1, 2, 3, 4]
+
+
 def test_few_vectors_are_all_found(spark):
     rows = table(spark, [(i, [1.0, float(i)]) for i in range(4)])
     found = nearest.nearest_neighbours(rows, rows.where("vec_id = 0")).orderBy("rank").collect()
