@@ -2,8 +2,8 @@
 
 Iterative quantisation learns the rotation that brings vectors closest to the corners of a
 cube; the signs of a turned vector are its code. Codes are cut into chunks, one table for
-each, and vectors that agree on a chunk are candidates. Those whose whole codes differ
-little are compared by their original vectors.
+each, and vectors that agree on a chunk but for one bit are candidates. Those whose whole
+codes differ little are compared by their original vectors.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from keyflow.sources.tables import read_table
 
 #: Vectors the rotation is learned from, rounds of learning, length of codes and their chunks.
 SAMPLE_ROWS, ROUNDS, CODE_BITS, TABLES = 4096, 30, 64, 8
-#: Codes of vectors with a cosine of 0.9 differ in 14 % of their bits on average.
-MOST_DIFFERENT = 0.35
+#: Codes of vectors with a cosine of 0.9 differ in this part of their bits on average.
+DIFFERENT = 0.14
 CELL_ROWS, STEP_ROWS = 8192, 512
 
 
@@ -38,23 +38,35 @@ def learn_rotation(units: np.ndarray, bits: int) -> np.ndarray:
     return axes[:bits].T @ turn
 
 
-def links_in_cell(rows: pd.DataFrame, least: float, chunks: np.ndarray, bits: int) -> pd.DataFrame:
+def places(bits: int) -> np.ndarray:
+    """Where each bit stands in a 64-bit code, so that every byte is a chunk of equal length."""
+    byte = np.arange(bits) * TABLES // max(bits, 1)
+    return 8 * byte + np.arange(bits) - np.searchsorted(byte, byte)
+
+
+def links_in_cell(rows: pd.DataFrame, least: float, bits: int) -> pd.DataFrame:
     """(id, root, links) of the rows that have links in this cell.
 
-    A pair is counted only in the first table whose chunk both share. ``root`` names a member
+    Rows filed under their own chunk meet each other and those that look in from a chunk one
+    bit away. A pair is counted only in the first table where it meets. ``root`` names a member
     of the group that the cell's links form.
     """
+    rows = rows.sort_values("own", ascending=False, kind="stable")
+    own, most = int(rows["own"].sum()), DIFFERENT * bits + 5 * np.sqrt(DIFFERENT * (1 - DIFFERENT) * bits)
     codes, ids, part = rows["code"].to_numpy().view(np.uint64), rows["id"].to_numpy(), rows["part"].to_numpy()
     table, across = int(rows["table"].iloc[0]), rows["low"].iloc[0] != rows["high"].iloc[0]
     units, links, label = unit_rows(rows["vector"]), np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for at in range(0, len(ids), STEP_ROWS):
-        differ = codes[at:at + STEP_ROWS, None] ^ codes[None, at:]
-        close = np.bitwise_count(differ) <= MOST_DIFFERENT * bits
-        for mask in chunks[:table]:
-            close &= differ & mask != 0
+    for at in range(0, own, STEP_ROWS):
+        differ = codes[at:min(at + STEP_ROWS, own), None] ^ codes[None, at:]
+        close = np.bitwise_count(differ) <= most
+        for earlier in range(table):
+            close &= differ & np.uint64(255 << 8 * earlier) != 0
         a, b = np.nonzero(close)
+        differ = differ[a, b]
         a, b = a + at, b + at
         keep = (a < b) & (ids[a] != ids[b])
+        for earlier in range(table):
+            keep &= np.bitwise_count(differ & np.uint64(255 << 8 * earlier)) > 1
         if across:
             keep &= part[a] != part[b]
         a, b = a[keep], b[keep]
@@ -88,23 +100,26 @@ def linked_vectors(
         return every.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
     rotation = learn_rotation(unit_rows(sample["vector"]), bits)
     bits = rotation.shape[1]
-    cuts = np.unique(np.linspace(0, bits, TABLES + 1).astype(int))
-    chunks = np.array([((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(cuts, cuts[1:])], np.uint64)
 
     @F.pandas_udf("long")
     def code(column: pd.Series) -> pd.Series:
         signs = np.zeros((len(column), 64), np.uint8)
-        signs[:, :bits] = unit_rows(column) @ rotation >= 0
+        signs[:, places(bits)] = unit_rows(column) @ rotation >= 0
         return pd.Series(np.packbits(signs, axis=1, bitorder="little").view("<i8")[:, 0])
 
     def link(cell: pd.DataFrame) -> pd.DataFrame:
-        return links_in_cell(cell, least, chunks, bits)
-
-    tables = F.array(*(
-        F.struct(F.lit(i).alias("table"), F.col("code").bitwiseAND(F.lit(int(mask.view(np.int64)))).alias("chunk"))
-        for i, mask in enumerate(chunks)
-    ))
-    filed = vectors.withColumn("code", code("vector")).select("id", "vector", "code", F.explode(tables).alias("x")).select("id", "vector", "code", "x.*")
+        return links_in_cell(cell, least, bits)
+
+    # Of two chunks that differ in one bit, one has an even number of ones: only that one looks
+    # into its neighbours. Flipping the ninth bit leaves a chunk as it is.
+    filed = (
+        vectors.withColumn("code", code("vector"))
+        .withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1))))
+        .withColumn("chunk", F.expr("cast(shiftrightunsigned(code, 8 * table) & 255 as int)"))
+        .withColumn("flip", F.explode(F.expr("if(bit_count(chunk) % 2 = 0, sequence(0, 8), array(8))")))
+        .withColumn("chunk", F.expr("(chunk ^ shiftleft(1, flip)) & 255"))
+        .select("id", "vector", "code", "table", "chunk", (F.col("flip") == 8).alias("own"))
+    )
     cells = comparison_cells(filed, ["table", "chunk"], "id", CELL_ROWS)
     found = stored(
         cells.groupBy("table", "chunk", "low", "high").applyInPandas(link, "id long, root long, links long")

@@ -75,6 +75,19 @@ def test_vector_links_equal_brute_force(spark, vectors):
     assert all(found[i]["kept"] and found[i]["n_links"] == 0 for i, _ in UNUSABLE)
 
 
+def test_links_just_above_the_limit_are_all_found(spark):
+    draw = np.random.default_rng(8)
+    units = draw.normal(size=(3000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    away = draw.normal(size=(3000, 64))
+    away -= (away * units).sum(1, keepdims=True) * units
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    cosine = draw.uniform(0.901, 0.92, (3000, 1))
+    pairs = np.concatenate([units, cosine * units + np.sqrt(1 - cosine**2) * away])
+    found = vector_groups.linked_vectors(table(spark, enumerate(pairs.tolist()))).where("n_links = 1").count()
+    assert found >= 0.999 * 6000
+
+
 def test_large_groups_are_compared_in_cells(spark, vectors, monkeypatch):
     monkeypatch.setattr(vector_groups, "CELL_ROWS", 15)
     rows = table(spark, enumerate(vectors[:400].tolist()))
