@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.runtime import ship_package, stored
-from keyflow.llm.vectors import cosines, unit_rows, usable_vectors
+from keyflow.llm.vectors import cosines, for_each_length, unit_rows, usable_vectors
 from keyflow.sources.tables import read_table
 
 #: Tables, and the part of all axes that a query probes in each. On unrelated 64-dimensional
@@ -80,25 +80,26 @@ def probe(vectors: DataFrame, queries: DataFrame, k: int, tables: int, part: flo
     def buckets(count_of):
         @F.pandas_udf("array<int>")
         def assign(column: pd.Series) -> pd.Series:
-            units = unit_rows(column)
-            axes = 2 << max(units.shape[1] - 1, 0).bit_length()
-            return pd.Series(list(np.concatenate([nearest_axes(units, t, count_of(axes)) + t * axes for t in range(tables)], axis=1)))
+            def nearest(units: np.ndarray) -> np.ndarray:
+                axes = 2 << max(units.shape[1] - 1, 0).bit_length()
+                return np.concatenate([nearest_axes(units, t, count_of(axes)) + t * axes for t in range(tables)], axis=1)
+            return for_each_length(column, nearest)
         return assign
 
     own, probed = buckets(lambda axes: 1), buckets(lambda axes: int(np.ceil(axes * part)))
-    filed = vectors.select("id", "vector", F.lit(False).alias("asks"), F.explode(own("vector")).alias("bucket"))
-    asked = queries.select("id", "vector", F.lit(True).alias("asks"), F.explode(probed("vector")).alias("bucket"))
+    filed = vectors.select("id", "vector", "length", F.lit(False).alias("asks"), F.explode(own("vector")).alias("bucket"))
+    asked = queries.select("id", "vector", "length", F.lit(True).alias("asks"), F.explode(probed("vector")).alias("bucket"))
     both = filed.union(asked)
     # A large bucket is cut both ways, by vectors and by queries, into cells where all meet.
-    sizes = both.groupBy("bucket").agg(
+    sizes = both.groupBy("length", "bucket").agg(
         F.ceil(F.count_if(~F.col("asks")) / CELL_ROWS).alias("files"), F.ceil(F.count_if("asks") / CELL_ROWS).alias("asked")
     ).where("files > 0 and asked > 0")
     mine, others = (F.when(F.col("asks"), F.col(a)).otherwise(F.col(b)) for a, b in (("asked", "files"), ("files", "asked")))
     cells = (
-        both.join(sizes, "bucket").withColumn("mine", F.pmod(F.xxhash64("id"), mine))
+        both.join(sizes, ["length", "bucket"]).withColumn("mine", F.pmod(F.xxhash64("id"), mine))
         .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
         .withColumn("cell", F.when(F.col("asks"), F.struct("mine", "other")).otherwise(F.struct(F.col("other").alias("mine"), F.col("mine").alias("other"))))
-        .select("bucket", "cell", "id", "vector", "asks")
+        .select("length", "bucket", "cell", "id", "vector", "asks")
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -107,7 +108,7 @@ def probe(vectors: DataFrame, queries: DataFrame, k: int, tables: int, part: flo
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return best_in_cell(rows[asks], rows[~asks], k)
 
-    return cells.groupBy("bucket", "cell").applyInPandas(compare, "query_id long, vec_id long, score double")
+    return cells.groupBy("length", "bucket", "cell").applyInPandas(compare, "query_id long, vec_id long, score double")
 
 
 def nearest_neighbours(
@@ -116,11 +117,11 @@ def nearest_neighbours(
     """(query_id, rank, vec_id, score): the k vectors of ``rows`` with the largest cosines found.
 
     A query never finds its own id. If fewer than k were in its buckets, it is compared with
-    all vectors. Vectors that are null, zero, not finite or shorter than others take no part;
-    ids are taken to be unique. An empty table gives no rows.
+    all vectors. Only vectors of its own length count; those that are null, zero or not finite
+    take no part. Ids are taken to be unique. An empty table gives no rows.
     """
     ship_package(rows.sparkSession)
-    vectors, length = usable_vectors(rows, id_col, vector_col)
+    vectors = usable_vectors(rows, id_col, vector_col)
     asked = vectors.join(queries.select(F.col(id_col).cast("long").alias("id")).distinct(), "id", "left_semi")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
@@ -129,7 +130,7 @@ def nearest_neighbours(
 
     found = stored(ranked(probe(vectors, asked, k, TABLES, PROBED)))
     short = asked.join(found.where(F.col("rank") == k), F.col("id") == F.col("query_id"), "left_anti")
-    if length and not short.isEmpty():
+    if not short.isEmpty():
         # All axes of one table hold all vectors.
         found = ranked(found.drop("rank").union(probe(vectors, short, k, 1, 1.0)))
     return found.select("query_id", "rank", "vec_id", "score")

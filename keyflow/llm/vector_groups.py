@@ -17,11 +17,13 @@ from keyflow.llm.blocks import comparison_cells
 from keyflow.llm.components import connected_components
 from keyflow.llm.runtime import ship_package, stored
 from keyflow.llm.simhash import merge_groups
-from keyflow.llm.vectors import cosines, unit_rows, usable_vectors
+from keyflow.llm.vectors import cosines, for_each_length, unit_rows, usable_vectors
 from keyflow.sources.tables import read_table
 
 #: Vectors the rotation is learned from, rounds of learning, length of codes and their chunks.
 SAMPLE_ROWS, ROUNDS, CODE_BITS, TABLES = 4096, 30, 64, 8
+#: Fewer vectors of one length than this teach no rotation and are all compared.
+LEARNED_FROM = 256
 #: Codes of vectors with a cosine of 0.9 differ in this part of their bits on average.
 DIFFERENT = 0.14
 CELL_ROWS, STEP_ROWS = 8192, 512
@@ -85,30 +87,32 @@ def linked_vectors(
 ) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row: links are cosines of ``least`` or more.
 
-    ``component_id`` is the smallest id reachable by links, and that row is kept. Vectors that
-    are null, zero, not finite or shorter than others have no links and are kept. The rotation
-    is learned from up to ``SAMPLE_ROWS`` vectors; all are indexed. Ids are taken to be unique;
-    a row without one has a null component and is not kept.
+    ``component_id`` is the smallest id reachable by links, and that row is kept. Vectors of
+    different lengths are not linked; those that are null, zero or not finite have no links and
+    are kept. The rotation of each length is learned from about ``SAMPLE_ROWS`` vectors at most;
+    all are indexed. Ids are taken to be unique; a row without one has a null component and is
+    not kept.
     """
     spark = rows.sparkSession
     ship_package(spark)
-    vectors, length = usable_vectors(rows, id_col, vector_col)
-    bits = min(CODE_BITS, length)
-    sample = vectors.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).toPandas()
+    vectors = usable_vectors(rows, id_col, vector_col)
+    sizes = vectors.groupBy("length").count().where(F.col("count") >= LEARNED_FROM)
+    sample = vectors.join(sizes, "length").where(F.pmod(F.xxhash64("id"), "count") < SAMPLE_ROWS).toPandas().sort_values("id")
+    rotations = {n: learn_rotation(unit_rows(x["vector"]), min(CODE_BITS, n)) for n, x in sample.groupby("length")}
     every = rows.select(F.col(id_col).cast("long").alias("vec_id"))
-    if len(sample) < 2:
-        return every.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
-    rotation = learn_rotation(unit_rows(sample["vector"]), bits)
-    bits = rotation.shape[1]
 
     @F.pandas_udf("long")
     def code(column: pd.Series) -> pd.Series:
-        signs = np.zeros((len(column), 64), np.uint8)
-        signs[:, places(bits)] = unit_rows(column) @ rotation >= 0
-        return pd.Series(np.packbits(signs, axis=1, bitorder="little").view("<i8")[:, 0])
+        def encode(units: np.ndarray) -> np.ndarray:
+            signs = np.zeros((len(units), 64), np.uint8)
+            if (rotation := rotations.get(units.shape[1])) is not None:
+                signs[:, places(rotation.shape[1])] = units @ rotation >= 0
+            return np.packbits(signs, axis=1, bitorder="little").view("<i8")[:, 0]
+        return for_each_length(column, encode)
 
     def link(cell: pd.DataFrame) -> pd.DataFrame:
-        return links_in_cell(cell, least, bits)
+        rotation = rotations.get(int(cell["length"].iloc[0]))
+        return links_in_cell(cell, least, 0 if rotation is None else rotation.shape[1])
 
     # Of two chunks that differ in one bit, one has an even number of ones: only that one looks
     # into its neighbours. Flipping the ninth bit leaves a chunk as it is.
@@ -118,11 +122,11 @@ def linked_vectors(
         .withColumn("chunk", F.expr("cast(shiftrightunsigned(code, 8 * table) & 255 as int)"))
         .withColumn("flip", F.explode(F.expr("if(bit_count(chunk) % 2 = 0, sequence(0, 8), array(8))")))
         .withColumn("chunk", F.expr("(chunk ^ shiftleft(1, flip)) & 255"))
-        .select("id", "vector", "code", "table", "chunk", (F.col("flip") == 8).alias("own"))
+        .select("id", "vector", "length", "code", "table", "chunk", (F.col("flip") == 8).alias("own"))
     )
-    cells = comparison_cells(filed, ["table", "chunk"], "id", CELL_ROWS)
+    cells = comparison_cells(filed, ["length", "table", "chunk"], "id", CELL_ROWS)
     found = stored(
-        cells.groupBy("table", "chunk", "low", "high").applyInPandas(link, "id long, root long, links long")
+        cells.groupBy("length", "table", "chunk", "low", "high").applyInPandas(link, "id long, root long, links long")
     )
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     groups = connected_components(found.select("id", "root"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -14,11 +16,16 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame, int]:
-    """(id, vector) of the usable vectors of the greatest length, and that length (0 if none)."""
-    good = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).where(usable(F.col("vector")) & F.col("id").isNotNull())
-    length = good.agg(F.max(F.size("vector"))).first()[0] or 0
-    return good.where(F.size("vector") == length), length
+def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """(id, vector, length) of the usable vectors; only those of one length can be compared."""
+    good = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+    return good.where(usable(F.col("vector")) & F.col("id").isNotNull()).withColumn("length", F.size("vector"))
+
+
+def for_each_length(vectors: pd.Series, compute: Callable[[np.ndarray], np.ndarray]) -> pd.Series:
+    """What ``compute`` gives for the unit rows of each length, in the order of ``vectors``."""
+    parts = [pd.Series(list(compute(unit_rows(same))), same.index) for _, same in vectors.groupby(vectors.map(len))]
+    return pd.concat(parts).reindex(vectors.index) if parts else vectors
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:

@@ -75,6 +75,14 @@ def test_vector_links_equal_brute_force(spark, vectors):
     assert all(found[i]["kept"] and found[i]["n_links"] == 0 for i, _ in UNUSABLE)
 
 
+def test_vectors_are_compared_within_each_length(spark):
+    rows = table(spark, [(i, [1.0, float(i % 2), 0.1 * i]) for i in range(6)] + [(10, [1.0, 0.0, 0.0, 1.0]), (11, [1.0, 0.0, 0.0, 1.1])])
+    near = nearest.nearest_neighbours(rows, rows.where("vec_id in (0, 10)"), 2).collect()
+    assert sorted((r["query_id"], r["vec_id"]) for r in near) == [(0, 2), (0, 4), (10, 11)]
+    groups = {r["vec_id"]: r["component_id"] for r in vector_groups.linked_vectors(rows).collect()}
+    assert groups == {0: 0, 2: 0, 4: 0, 1: 1, 3: 1, 5: 1, 10: 10, 11: 10}
+
+
 def test_links_just_above_the_limit_are_all_found(spark):
     draw = np.random.default_rng(8)
     units = draw.normal(size=(3000, 64))
