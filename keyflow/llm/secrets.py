@@ -2,7 +2,7 @@
 
 One pass over the texts finds candidates. Their hashes are then counted over the whole
 corpus, by distinct repositories and owners: a key that many owners have is an example from
-some manual, while one that looks random and belongs to few owners may well be in use.
+some manual, while one that belongs to few owners and is no placeholder may well be in use.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -36,17 +37,34 @@ FURTHER_KINDS = {
 }
 PATTERNS = [(kind, re.compile(p, re.ASCII), group, least) for kind, (p, group, least) in (BASE_KINDS | FURTHER_KINDS).items()]
 PLACEHOLDER = re.compile(r"example|sample|dummy|change|your|test|xxxx|1234567", re.IGNORECASE)
-#: From this many owners on, a secret is a shared example. Bits per character of a random one.
-SHARED_OWNERS, RANDOM_BITS = 3, 3.0
+#: From this many owners on, a secret is a shared example.
+SHARED_OWNERS = 3
+#: Least entropy, as a part of what random strings have: of further kinds, and of those that
+#: always count, where it only rules out fillers such as zeros.
+RANDOM_PART, FILLER_PART = 0.7, 0.5
+#: Groups of characters, and how many each has.
+ALPHABETS = [(re.compile("[0-9]"), 10), (re.compile("[a-z]"), 26), (re.compile("[A-Z]"), 26), (re.compile("[^0-9a-zA-Z]"), 6)]
 
-_SPANS = "array<struct<start:int,order:int,kind:string,end:int,hash:long,random:boolean>>"
+_SPANS = "array<struct<start:int,order:int,kind:string,end:int,hash:long,usable:boolean>>"
 
 
-def looks_random(secret: str) -> bool:
-    """Whether a secret has digits, letters and high entropy, and is no placeholder."""
+@lru_cache(maxsize=10_000)
+def random_entropy(length: int, letters: int) -> float:
+    """Mean entropy, in bits a character, of random strings over so many letters."""
+    p, total = (1 - 1 / letters) ** length, 0.0
+    for n in range(1, length + 1):
+        p *= (length - n + 1) / n / (letters - 1)
+        total += p * n / length * math.log2(length / n)
+    return letters * total
+
+
+def looks_usable(secret: str, kind: str) -> bool:
+    """Whether a secret is no placeholder and varies as much as its kind demands."""
     bits = sum(n * math.log2(len(secret) / n) for n in Counter(secret).values()) / len(secret)
-    mixed = any(c.isdigit() for c in secret) and any(c.isalpha() for c in secret)
-    return mixed and bits >= RANDOM_BITS and not PLACEHOLDER.search(secret)
+    letters = 16 if kind == "hex" else sum(size for x, size in ALPHABETS if x.search(secret))
+    # Of longer strings the mean hardly grows.
+    usual = random_entropy(min(len(secret), 200), letters)
+    return bits >= (FILLER_PART if kind in BASE_KINDS else RANDOM_PART) * usual and not PLACEHOLDER.search(secret)
 
 
 def candidates(text: str) -> list[dict]:
@@ -57,13 +75,13 @@ def candidates(text: str) -> list[dict]:
             if len(secret := match[group]) >= least:
                 found.append({
                     "start": match.start(), "order": order, "kind": kind, "end": match.end(),
-                    "hash": xxhash.xxh64_intdigest(secret) - 2**63, "random": looks_random(secret),
+                    "hash": xxhash.xxh64_intdigest(secret) - 2**63, "usable": looks_usable(secret, kind),
                 })
     return sorted(found, key=lambda x: (x["start"], x["order"]))
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    spans = pa.list_(pa.struct([("start", pa.int32()), ("order", pa.int32()), ("kind", pa.string()), ("end", pa.int32()), ("hash", pa.int64()), ("random", pa.bool_())]))
+    spans = pa.list_(pa.struct([("start", pa.int32()), ("order", pa.int32()), ("kind", pa.string()), ("end", pa.int32()), ("hash", pa.int64()), ("usable", pa.bool_())]))
     for batch in batches:
         found = pa.array([candidates(t.as_py() or "") for t in batch.column(0)], spans)
         yield pa.RecordBatch.from_arrays([*batch.columns[1:], found], [*batch.schema.names[1:], "spans"])
@@ -75,7 +93,7 @@ def scan_secrets(
     """(doc_id, row_key, spans) of every row, ``spans`` with all candidates and their verdicts.
 
     A span has start, end, kind, repositories, owners and verdict: ``example`` (many owners),
-    ``live`` (few owners, looks random) or ``weak``. Null and empty texts have no spans. A
+    ``live`` (few owners, no placeholder) or ``weak``. Null and empty texts have no spans. A
     null repository or owner counts as one of its own. Equal rows share a ``row_key`` and
     come out each.
     """
@@ -92,7 +110,7 @@ def scan_secrets(
         .groupBy("hash", "owner").agg(F.count("*").alias("n"))
         .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
     )
-    verdict = F.when(F.col("owners") >= SHARED_OWNERS, "example").when(F.col("x.random"), "live").otherwise("weak")
+    verdict = F.when(F.col("owners") >= SHARED_OWNERS, "example").when(F.col("x.usable"), "live").otherwise("weak")
     judged = (
         spans.select("row_key", "x", F.col("x.hash").alias("hash")).distinct().join(frequency, "hash")
         .select("row_key", F.struct("x.start", "x.order", "x.kind", "x.end", "owners", "repositories", verdict.alias("verdict")).alias("x"))

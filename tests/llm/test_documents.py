@@ -172,6 +172,20 @@ def test_secrets_are_found_judged_and_redacted(spark):
     assert texts[1] == "é [assign]' end" and texts[10] == rows[2][1]
 
 
+def test_random_secrets_of_any_alphabet_look_usable():
+    # Random strings and fillers, made up for the test.
+    draw, hexes, letters = random.Random(6), "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
+    mixed = letters + letters.upper() + "0123456789"
+    for kind, alphabet, length in (
+        ("hex", hexes, 16), ("hex", "0123456789", 16), ("assign", letters, 12), ("assign", mixed, 12), ("bearer", mixed, 20), ("bearer", letters, 20)
+    ):
+        found = [secrets.looks_usable("".join(draw.choices(alphabet, k=length)), kind) for _ in range(2000)]
+        assert sum(found) >= 1998
+    for filler in ("your-password-here", "aaaaaaaaaaaaaaa1", "................", "example-token-1"):
+        assert not secrets.looks_usable(filler, "assign")
+    assert not secrets.looks_usable("0000000000000001", "hex")
+
+
 def test_automaton_accepts_exactly_the_substrings():
     codes = [1, 2, 1, 2, 2, 3, 1, 2, 3, 3]
     step = {(s, c): t for s, c, t in zip(*(x.tolist() for x in language.suffix_automaton(codes)))}
