@@ -15,9 +15,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +34,67 @@ from keyflow.sources.tables import read_table
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Characters of a block of documents, and of those encoded at once; a longer text is alone.
-BLOCK_CHARS, ENCODED_CHARS = 4_000_000, 500_000
+BLOCK_CHARS, ENCODED_CHARS = 1_000_000, 500_000
+#: Characters of chunks that a worker remembers with their ids before it starts afresh.
+REMEMBERED_CHARS = 4_000_000
 
 
-class ByteLevelTokens:
-    """Ids and token bytes of a byte-level vocabulary file of the tokenizers library."""
+class Tokens:
+    """Token ids and token bytes of one tokenizer, for texts with a space put before them.
+
+    ``chunks`` cuts a text where no token can cross, and each different chunk is encoded once.
+    """
+
+    bytes: list[bytes]
+
+    def __init__(self) -> None:
+        self.known: dict[str, bytes] = {}
+        self.misspelt: set[str] = set()
+        self.size = 0
+
+    def chunks(self, text: str) -> list[str]:
+        raise NotImplementedError
+
+    def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+        raise NotImplementedError
+
+    def spell(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self.bytes.__getitem__, ids))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray | None]:
+        """The ids of each text, or None where their bytes are not the text's."""
+        parts = [self.chunks(" " + text) for text in texts]
+        if self.size > REMEMBERED_CHARS:
+            self.known.clear()
+            self.misspelt.clear()
+            self.size = 0
+        fresh = list(set().union(*parts).difference(self.known))
+        encoded = self.encode_chunks(fresh)
+        self.known.update(zip(fresh, [array("I", ids).tobytes() for ids in encoded]))
+        if self.spell(chain.from_iterable(encoded)) != "".join(fresh).encode():
+            self.misspelt.update(c for c, ids in zip(fresh, encoded) if self.spell(ids) != c.encode())
+        self.size += sum(map(len, fresh))
+        found = []
+        for text, part in zip(texts, parts):
+            ids = np.frombuffer(b"".join(map(self.known.__getitem__, part)), np.uint32)
+            doubtful = self.misspelt and not self.misspelt.isdisjoint(part)
+            found.append(None if doubtful and self.spell(ids) != b" " + text.encode() else ids)
+        return found
+
+
+class ByteLevelTokens(Tokens):
+    """A byte-level vocabulary file of the tokenizers library."""
+
+    # The library's own split into words, numbers, signs and white space, for Latin text. Texts
+    # with other characters are left to it whole.
+    LETTERS, NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾"
+    LATIN = re.compile(
+        rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^\s{LETTERS}{NUMBERS}]+|\s+(?!\S)|\s+"
+    )
+    BEYOND_LATIN = re.compile(r"[^\t-\r\x20-\x7e\xa1-ɏ]")
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         from tokenizers import Tokenizer
 
@@ -51,26 +108,35 @@ class ByteLevelTokens:
             if all(c in byte_of for c in token):
                 self.bytes[i] = bytes(byte_of[c] for c in token)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        found = self.library.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-        return [x.ids for x in found]
+    def chunks(self, text: str) -> list[str]:
+        return [text] if self.BEYOND_LATIN.search(text) else self.LATIN.findall(text)
 
+    def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.library.encode_batch_fast(chunks, add_special_tokens=False)]
 
-class PieceTokens:
-    """Ids and token bytes of a sentencepiece model, which puts a space before the text."""
+
+class PieceTokens(Tokens):
+    """A sentencepiece model that puts a space before every text."""
+
+    WORDS = re.compile(r" *[^ ]+(?: +\Z)?| +")
 
     def __init__(self, path: str):
+        super().__init__()
         from sentencepiece import SentencePieceProcessor
 
         self.library = library = SentencePieceProcessor(model_file=path)
-        pieces = map(library.id_to_piece, range(library.get_piece_size()))
+        pieces = [library.id_to_piece(i) for i in range(library.get_piece_size())]
         self.bytes = [
-            bytes([int(p[3:5], 16)]) if library.is_byte(i) else p.replace("▁", " ").encode()
-            for i, p in enumerate(pieces)
+            bytes([int(p[3:5], 16)]) if library.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
+        # Words can be encoded one by one if spaces stand only at the beginning of pieces.
+        self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.library.encode(texts, num_threads=1)
+    def chunks(self, text: str) -> list[str]:
+        return self.WORDS.findall(text) if self.by_word else [text]
+
+    def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+        return self.library.encode([c[1:] for c in chunks], num_threads=1)
 
 
 def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
@@ -126,24 +192,18 @@ class Aligner:
         # An id and what follows it: in its group, or at the end of the group's part.
         self.labels = [f"{i}{after}" for s, end in zip(self.sides, "|;") for after in (",", end) for i in range(len(s.bytes))]
 
-    def tokens(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
+    def tokens(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of both sides for each text; none where a side's bytes are not the text's."""
-        out, start, size = [], 0, 0
-        for i, text in enumerate(texts):
-            size += len(text)
-            if size > ENCODED_CHARS or i == len(texts) - 1:
-                some = texts[start:i + 1]
-                for text, *ids in zip(some, *(s.encode(some) for s in self.sides)):
-                    whole = text and all(b"".join(map(s.bytes.__getitem__, x)) == b" " + text.encode() for s, x in zip(self.sides, ids))
-                    out.append(tuple(ids) if whole else ([], []))
-                start, size = i + 1, 0
-        return out
+        none = np.empty(0, np.uint32)
+        found = [[ids for start, stop in _runs(texts, ENCODED_CHARS) for ids in s.encode(texts[start:stop])] for s in self.sides]
+        whole = [text and a is not None and b is not None for text, a, b in zip(texts, *found)]
+        return tuple([ids if good else none for ids, good in zip(side, whole)] for side in found)
 
     def align(self, texts: list[str]) -> tuple[dict[str, list], np.ndarray, np.ndarray]:
         """Columns for each text, and the distinct pairs of the block with their documents."""
         ids = self.tokens(texts)
-        sizes = [np.array([len(x[side]) for x in ids]) for side in (0, 1)]
-        a, b = (np.fromiter((i for x in ids for i in x[side]), np.int64, sizes[side].sum()) for side in (0, 1))
+        sizes = [np.array([len(x) for x in side]) for side in ids]
+        a, b = (np.concatenate(side).astype(np.int64) for side in ids)
         bounds_a, bounds_b = (np.r_[0, np.cumsum(n)] for n in sizes)
         ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
         cut_a = shared_ends(ends_a, ends_b)
@@ -162,8 +222,10 @@ class Aligner:
         groups = ["".join(map(self.labels.__getitem__, written_out[i:j].tolist()))[:-1] for i, j in zip(bounds, bounds[1:])]
 
         # Between two neighbouring ends, of either side, lies the overlap of one pair of tokens.
-        ends = np.sort(np.concatenate([ends_a, ends_b[~cut_b]]), kind="stable")
-        pair = a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]
+        ends = np.concatenate([ends_a, ends_b[~cut_b]])
+        order = np.argsort(ends, kind="stable")
+        ends, of_a, of_b = ends[order], order < len(a), np.r_[cut_a, np.ones(len(ends) - len(a), bool)][order]
+        pair = a[np.cumsum(of_a) - of_a] << 32 | b[np.cumsum(of_b) - of_b]
         last = np.r_[0, ends_a][bounds_a]
         link_bounds = np.searchsorted(ends, last, side="right")
         distinct, place = np.unique(pair, return_inverse=True)
@@ -195,11 +257,11 @@ def aligner(byte_level: str, pieces: str) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
-def _blocks(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Bounds of runs of texts of at most ``BLOCK_CHARS`` characters, or one longer text."""
+def _runs(texts: list[str], chars: int) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of texts of at most so many characters, or one longer text."""
     start, size = 0, 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > BLOCK_CHARS:
+        if size and size + len(text) > chars:
             yield start, i
             start, size = i, 0
         size += len(text)
@@ -225,7 +287,7 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str, id_col: str =
         by, task, blocks = aligner(byte_level, pieces), TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            for start, stop in _blocks(texts):
+            for start, stop in _runs(texts, BLOCK_CHARS):
                 columns, pairs, holders = by.align(texts[start:stop])
                 listed = pa.StructArray.from_arrays([pa.array(pairs), pa.array(holders)], ["pair", "docs"])
                 # The block's pairs stand in its first row.

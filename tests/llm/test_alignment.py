@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from keyflow.llm import alignment
@@ -27,9 +29,10 @@ def files():
 def plain(text, sides):
     """Groups and linked id pairs of one text, by comparing every token with every other."""
     spans = []
-    for side in sides:
+    ids = sides[0].library.encode(f" {text}", add_special_tokens=False).ids, sides[1].library.encode(text or "")
+    for side, own in zip(sides, ids):
         at, found = 0, []
-        for i in side.encode([text or ""])[0]:
+        for i in own:
             found.append((at, at + len(side.bytes[i]), i))
             at = found[-1][1]
         if not text or b"".join(side.bytes[i] for _, _, i in found) != b" " + text.encode():
@@ -65,6 +68,18 @@ def test_alignment_equals_plain_loops(spark, files):
     assert found[0]["n_a"] > 0 and found[11]["n_a"] == found[12]["n_a"] == found[13]["n_a"] == 0
 
 
+def test_chunks_give_the_tokens_of_whole_texts(files, data_root):
+    a, b = alignment.aligner(*files).sides
+    texts = [t for t in pq.read_table(f"{data_root}/sf0.001/documents.parquet").column("text").to_pylist() if t]
+    draw = random.Random(2)
+    texts += ["".join(draw.choices("ab'sdé  \n\t\x1c\xa01²½ª×,.ɏɐ中▁", k=30)) for _ in range(3000)]
+    for text, ids in zip(texts, a.encode(texts)):
+        assert ids.tolist() == a.library.encode(" " + text, add_special_tokens=False).ids
+    for text, ids in zip(texts, b.encode(texts)):
+        whole = b.library.encode(text)
+        assert ids.tolist() == whole if ids is not None else b.spell(whole) != b" " + text.encode()
+
+
 def test_shared_ends_equal_intersection():
     draw = np.random.default_rng(5)
     for size, part in [(0, 1), (1, 1), (300, 0.5), (3000, 0.02), (3000, 0), (3000, 1)]:
