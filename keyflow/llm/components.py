@@ -33,7 +33,7 @@ def _towards_minimum(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node that occurs in ``links``; component is its smallest node.
 
-    ``links`` has two columns of node numbers; direction, repeats and self-links do not
+    ``links`` has two columns of nodes, of any type that has an order; direction, repeats and self-links do not
     matter, and links with a null end are ignored. Each round is written to the checkpoint
     folder, and the rounds end when one changes nothing (a logarithmic number of them).
     """

@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.blocks import comparison_cells
@@ -57,17 +57,24 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 
 
 def with_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """(id, fingerprint) of every document; the fingerprint's bits are in a signed long."""
+    """(id, key, check, fingerprint) of every row; the fingerprint's bits are in a signed long."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter(
-                (fingerprint(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64, batch.num_rows
+                (fingerprint(t.as_py(), shingle_words) for t in batch.column(0)), np.uint64, batch.num_rows
             )
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[1:], pa.array(prints.view(np.int64))], ["id", "key", "check", "fingerprint"]
+            )
+
+    rows = docs.select(F.col(text_col).cast("binary").alias("text"), F.col(id_col).cast("long").alias("id"), *_identity(id_col, text_col))
+    return map_batches(rows, compute, "id long, key long, check long, fingerprint long")
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return map_batches(rows, compute, "id long, fingerprint long")
+
+def _identity(id_col: str, text_col: str) -> list[Column]:
+    """Two hashes that only rows with the same id and text share."""
+    return [F.xxhash64(id_col, text_col).alias("key"), F.xxhash64(text_col, F.lit("check"), id_col).alias("check")]
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -173,18 +180,21 @@ def grouped_within(codes: np.ndarray, cell: np.ndarray, distance: int) -> np.nda
     return out
 
 
-def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, distance: int = 4
-) -> DataFrame:
-    """(id, fingerprint, component) of every document; component is the smallest id of its group.
+def _end(prefix: str = "") -> Column:
+    """A fingerprint as an end of links; those with an id come first, by id."""
+    return F.struct(*(F.col(prefix + c).alias(c) for c in ("unnamed", "id", "fingerprint")))
 
-    Equal fingerprints are one entry of the search, so thousands of exact copies cost no more
-    than one text. Null and blank texts have fingerprint 0 and are linked like any others. A
-    row without an id joins its group but never names it; a group of such rows only has a null
-    component. Repeated rows give repeated results; further columns are not read.
+
+def fingerprint_groups(prints: DataFrame, distance: int) -> DataFrame:
+    """(fingerprint, first) of all distinct fingerprints; ``first`` names the group.
+
+    It is the group's fingerprint with the smallest id, a struct of unnamed, id and
+    fingerprint. ``unnamed`` says that no row of the whole group has an id.
     """
-    prints = stored(with_fingerprints(docs, id_col, text_col, shingle_words))
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("id"))
+    distinct = (
+        prints.groupBy("fingerprint").agg(F.min("id").alias("id"))
+        .select("fingerprint", F.col("id").isNull().alias("unnamed"), F.coalesce("id", F.lit(0)).alias("id"))
+    )
     bounds = [64 * i // (distance + 1) for i in range(distance + 2)]
     ranges = [
         F.struct(
@@ -193,41 +203,62 @@ def near_duplicates(
         )
         for i, (low, high) in enumerate(zip(bounds, bounds[1:]))
     ]
-    filed = stored(
-        distinct.where("id is not null")
-        .select("id", "fingerprint", F.explode(F.array(*ranges)).alias("x")).select("id", "fingerprint", "x.*")
-    )
+    filed = stored(distinct.select("*", F.explode(F.array(*ranges)).alias("x")).select("unnamed", "id", "fingerprint", "x.*"))
     tasks = filed.count() // TASK_ROWS + 1
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         cell = rows.groupby(["range", "bits", "low", "high"], sort=False).ngroup().to_numpy()
         group = grouped_within(rows["fingerprint"].to_numpy().view(np.uint64), cell, distance)
-        ids = rows["id"].to_numpy()
+        ends = rows[["unnamed", "id", "fingerprint"]]
         linked = group != np.arange(len(group))
-        return pd.DataFrame({"a": ids[linked], "b": ids[group[linked]]})
+        pairs = ends[linked].add_prefix("a_"), ends.iloc[group[linked]].add_prefix("b_")
+        return pd.concat([x.reset_index(drop=True) for x in pairs], axis=1)
 
-    ship_package(docs.sparkSession)
+    ship_package(prints.sparkSession)
     cells = comparison_cells(filed, ["range", "bits"], "fingerprint", CELL_ROWS)
     links = (
         cells.groupBy(F.pmod(F.xxhash64("range", "bits", "low", "high"), F.lit(max(tasks, 12))))
-        .applyInPandas(link, "a long, b long")
+        .applyInPandas(link, ", ".join(f"{x}_unnamed boolean, {x}_id long, {x}_fingerprint long" for x in "ab"))
     )
-    groups = connected_components(links)
-    named = (
-        distinct.join(groups, distinct["id"] == groups["node"], "left")
-        .select("fingerprint", F.coalesce("component", "id").alias("component"))
+    groups = connected_components(links.select(_end("a_").alias("a"), _end("b_").alias("b")))
+    groups = groups.select(F.col("node.fingerprint").alias("linked"), "component")
+    return (
+        distinct.join(groups, F.col("fingerprint") == F.col("linked"), "left")
+        .select("fingerprint", F.coalesce("component", _end()).alias("first"))
     )
-    return prints.join(named, "fingerprint").select("id", "fingerprint", "component")
+
+
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, distance: int = 4
+) -> DataFrame:
+    """(id, fingerprint, component) of every document; component is the smallest id of its group.
+
+    Equal fingerprints are one entry of the search, so thousands of exact copies cost no more
+    than one text. Null and blank texts have fingerprint 0 and are linked like any others. A
+    row without an id links others like any row, but names no group; a group of such rows
+    only has a null component. Rows that share an id are linked by their texts alone. Repeated
+    rows give repeated results; further columns are not read.
+    """
+    prints = stored(with_fingerprints(docs, id_col, text_col, shingle_words))
+    groups = fingerprint_groups(prints, distance)
+    component = F.when(~F.col("first.unnamed"), F.col("first.id"))
+    return prints.join(groups, "fingerprint").select("id", "fingerprint", component.alias("component"))
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` without near-duplicates: the document with the smallest doc_id of each group stays.
+    """``docs`` without near-duplicates: exactly one row of each group stays.
 
-    Rows without a doc_id cannot be named by a group and stay.
+    It is one with the smallest doc_id; a row without a doc_id stays only where no row of its
+    group has one. Rows are told apart by id and text, so a repeated id costs no other text.
     """
-    groups = near_duplicates(docs, shingle_words=shingle_words, distance=distance)
-    copies = groups.where("id <> component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    prints = stored(with_fingerprints(docs, "doc_id", "text", shingle_words))
+    groups = fingerprint_groups(prints, distance).where("fingerprint = first.fingerprint")
+    kept = (
+        prints.join(groups, "fingerprint").where("coalesce(id = first.id, first.unnamed)")
+        .groupBy("fingerprint").agg(F.min(F.struct("key", "check")).alias("row")).select("row.*")
+    )
+    rows = docs.select(F.struct("*").alias("row"), *_identity("doc_id", "text"))
+    return rows.join(kept, ["key", "check"]).dropDuplicates(["key", "check"]).select("row.*")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
