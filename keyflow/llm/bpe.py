@@ -8,6 +8,7 @@ merging one pair at a time, because a pair's result has only pairs of higher ran
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from functools import lru_cache
 
@@ -16,10 +17,12 @@ from tokenizers import Tokenizer
 
 NO_RANK = np.int32(2**31 - 1)
 _FREE = np.uint32(2**32 - 1)
-#: Different chunks remembered by a worker before it starts afresh, and characters per group.
-REMEMBERED, GROUP_CHARS = 400_000, 2_000_000
-#: White space to Python that is not white space to the tokenizer.
-SEPARATOR_CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
+#: Characters of the chunks that a worker remembers before it starts afresh, the longest chunk
+#: that is remembered beyond its group of texts, and characters of a group.
+REMEMBERED_CHARS, LONGEST_REMEMBERED, GROUP_CHARS = 4_000_000, 64, 500_000
+#: These controls are white space to Python, but not to the tokenizer.
+SEPARATOR_CONTROLS = re.compile("[\x1c-\x1f]")
+CHUNK = re.compile(r"(?:\S|[\x1c-\x1f])+")
 
 
 def byte_symbols() -> list[str]:
@@ -81,8 +84,9 @@ class WordTokenizer:
     """Token ids as the tokenizers library gives them for a lower-casing word-end BPE file.
 
     Tokens never cross white space, so a text's ids are those of its white-space separated
-    chunks in turn, and each different chunk is encoded once. Chunks with characters beyond
-    Latin, apostrophes or special tokens in them are left to the library itself.
+    chunks in turn, and each different chunk is encoded once. Latin chunks are split into
+    pre-tokens here; others, and those with apostrophes, by the library's own rules. Only
+    chunks that hold a special token are encoded by the library.
     """
 
     def __init__(self, path: str):
@@ -94,10 +98,13 @@ class WordTokenizer:
         self.special = [x["content"] for x in spec["added_tokens"]]
         self.inner = np.array([vocab[c] for c in byte_symbols()], np.int32)
         self.final = np.array([vocab[c + end] for c in byte_symbols()], np.int32)
+        self.byte_of = np.zeros(512, np.uint8)
+        self.byte_of[[ord(c) for c in byte_symbols()]] = range(256)
         pairs = [m if isinstance(m, list) else m.split(" ") for m in merges]
         self.ranks = PairRanks(*(np.array([vocab[p[i]] for p in pairs]) for i in (0, 1)))
         self.merged = np.array([vocab["".join(p)] for p in pairs], np.int32)
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def merge(self, symbols: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the symbols of each owner (ascending numbers) as far as they go."""
@@ -154,21 +161,44 @@ class WordTokenizer:
         ids, cuts = symbols.astype("<u4").tobytes(), bounds.tolist()
         return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def _encode_by_library(self, texts: list[str]) -> list[bytes]:
-        found = self.library.encode_batch(texts, add_special_tokens=False)
+    def _encode_split(self, chunks: list[str]) -> list[bytes]:
+        """Ids of any chunks without special tokens, split into pre-tokens by the library's rules."""
+        clean, split = self.library.normalizer.normalize_str, self.library.pre_tokenizer.pre_tokenize_str
+        pieces = [[piece for piece, _ in split(clean(chunk))] for chunk in chunks]
+        width = np.array([len(p) for own in pieces for p in own], np.int64)
+        text = "".join(p for own in pieces for p in own)
+        data = self.byte_of[np.frombuffer(text.encode("utf-32-le"), "<u4")]
+        symbols = self.inner[data]
+        last = np.cumsum(width) - 1
+        symbols[last] = self.final[data[last]]
+        symbols, owner = self.merge(symbols, np.repeat(np.arange(len(width)), width))
+        firsts = np.r_[0, np.cumsum([len(own) for own in pieces])]
+        cuts = (4 * np.searchsorted(owner, firsts)).tolist()
+        ids = symbols.astype("<u4").tobytes()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _encode_special(self, chunks: list[str]) -> list[bytes]:
+        found = self.library.encode_batch(chunks, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def learn(self, chunks: set[str]) -> None:
-        """Encode the chunks that are not known yet."""
-        if len(self.known) > REMEMBERED:
+    def learn(self, chunks: set[str]) -> list[str]:
+        """Encode the chunks that are not known yet; returns those to forget after use."""
+        if self.size > REMEMBERED_CHARS:
             self.known.clear()
+            self.size = 0
         fresh = chunks.difference(self.known)
-        unusual = {c for c in fresh if "'" in c or not c.isascii() and max(c.lower()) >= "ɐ"}
+        special = set()
         if any(x in " ".join(fresh) for x in self.special):
-            unusual.update(c for c in fresh if any(x in c for x in self.special))
-        for encode, some in ((self._encode_latin, fresh - unusual), (self._encode_by_library, unusual)):
+            special = {c for c in fresh if any(x in c for x in self.special)}
+        others = {c for c in fresh - special if "'" in c or not c.isascii() and max(c.lower()) >= "ɐ" or SEPARATOR_CONTROLS.search(c)}
+        for encode, some in (
+            (self._encode_latin, fresh - special - others), (self._encode_split, others), (self._encode_special, special)
+        ):
             if some := list(some):
                 self.known.update(zip(some, encode(some)))
+        long = [c for c in fresh if len(c) > LONGEST_REMEMBERED]
+        self.size += sum(map(len, fresh)) - sum(map(len, long))
+        return long
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
@@ -176,17 +206,15 @@ class WordTokenizer:
         group: list[list[str]] = []
 
         def flush() -> None:
-            self.learn(set().union(*group))
+            long = self.learn(set().union(*group))
             out.extend(b"".join(map(self.known.__getitem__, words)) for words in group)
+            for chunk in long:
+                del self.known[chunk]
             group.clear()
 
         size = 0
         for text in texts:
-            if any(c in text for c in SEPARATOR_CONTROLS):
-                flush()
-                out += self._encode_by_library([text])
-                continue
-            group.append(text.split())
+            group.append(CHUNK.findall(text) if SEPARATOR_CONTROLS.search(text) else text.split())
             size += len(text)
             if size > GROUP_CHARS:
                 flush()
