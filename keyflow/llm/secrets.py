@@ -14,12 +14,13 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.runtime import map_batches, stored
+from keyflow.llm.runtime import map_batches, ship_package, stored
 from keyflow.sources.tables import read_table
 
 # Kinds that always count, in order: pattern, group that holds the secret, its least length.
@@ -87,26 +88,37 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[1:], found], [*batch.schema.names[1:], "spans"])
 
 
+def _scanned(docs: DataFrame, id_col: str, text_col: str, repository_col: str, owner_col: str) -> DataFrame:
+    """Each row's identity, repository, owner and candidate spans, from one pass over the texts."""
+    columns = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in (repository_col, owner_col)]
+    rows = docs.select(
+        F.col(text_col).alias("text"), F.col(id_col).alias("doc_id"), row_key(docs, id_col, text_col).alias("row_key"),
+        columns[0].alias("repository"), columns[1].alias("owner"),
+    )
+    kind = docs.schema[id_col].dataType.simpleString()
+    return stored(map_batches(rows, _scan, f"doc_id {kind}, row_key long, repository string, owner string, spans {_SPANS}"))
+
+
 def scan_secrets(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source"
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source",
+    corpus: DataFrame | None = None,
 ) -> DataFrame:
     """(doc_id, row_key, spans) of every row, ``spans`` with all candidates and their verdicts.
 
     A span has start, end, kind, repositories, owners and verdict: ``example`` (many owners),
-    ``live`` (few owners, no placeholder) or ``weak``. Null and empty texts have no spans. A
-    null repository or owner counts as one of its own. Equal rows share a ``row_key`` and
-    come out each.
+    ``live`` (few owners, no placeholder) or ``weak``. Owners are counted over ``corpus``, which
+    holds the texts of ``docs`` too and is ``docs`` if not given. Null and empty texts have no
+    spans. A null repository or owner counts as one of its own. Equal rows share a ``row_key``
+    and come out each.
     """
-    columns = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in (repository_col, owner_col)]
-    rows = docs.select(
-        F.col(text_col).alias("text"), F.col(id_col).alias("doc_id"), row_key(docs, id_col, text_col).alias("row_key"),
-        columns[0].alias("repository"), columns[1].alias("owner"),
+    names = id_col, text_col, repository_col, owner_col
+    scanned = _scanned(docs, *names)
+    counted = scanned if corpus is None else _scanned(corpus, *names)
+    spans, every = (
+        x.where(F.size("spans") > 0).select("row_key", "repository", "owner", F.explode("spans").alias("x")) for x in (scanned, counted)
     )
-    kind = docs.schema[id_col].dataType.simpleString()
-    scanned = stored(map_batches(rows, _scan, f"doc_id {kind}, row_key long, repository string, owner string, spans {_SPANS}"))
-    spans = scanned.where(F.size("spans") > 0).select("row_key", "repository", "owner", F.explode("spans").alias("x"))
     frequency = (
-        spans.groupBy("x.hash", "owner", "repository").agg(F.lit(1).alias("n"))
+        every.groupBy("x.hash", "owner", "repository").agg(F.lit(1).alias("n"))
         .groupBy("hash", "owner").agg(F.count("*").alias("n"))
         .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
     )
@@ -127,33 +139,43 @@ def row_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return F.xxhash64(F.col(id_col), F.col(text_col), F.lit("row"))
 
 
-def without_live_secrets(docs: DataFrame) -> DataFrame:
+def redacted(text: str, spans: list[dict]) -> str:
+    """``text`` with its spans, given by start, as their kinds in brackets.
+
+    Where spans overlap, the later one goes with the earlier. The text is put together once.
+    """
+    parts, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            parts += [text[at:span["start"]], f"[{span['kind']}]"]
+        at = max(at, span["end"])
+    return "".join([*parts, text[at:]])
+
+
+def without_live_secrets(docs: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
     """``docs`` with each live-looking secret replaced by its kind in brackets; all rows stay.
 
-    Where such spans overlap, the later one goes with the earlier. ``n_chars``, if there is
-    such a column, is counted anew.
+    Owners are counted over ``corpus`` (``docs`` if not given): a corpus from which copies were
+    removed no longer shows how many owners an example has. ``n_chars``, if there is such a
+    column, is counted anew.
     """
-    found = scan_secrets(docs).select(F.col("row_key").alias("_row_key"), F.filter("spans", lambda x: x["verdict"] == "live").alias("_live"))
-    found = found.where(F.size("_live") > 0).dropDuplicates(["_row_key"])
-    text, at = F.col("text"), F.col("_live")
-
-    def step(done: Column, span: Column) -> Column:
-        """Append the text since the last span, and the span's label."""
-        fresh = span["start"] >= done["at"]
-        kept = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.when(fresh, F.struct(span["end"].alias("at"), F.concat(done["out"], kept, F.lit("["), span["kind"], F.lit("]")).alias("out"))).otherwise(
-            F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["out"].alias("out"))
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    redacted = F.aggregate(at, start, step, lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text))))
-    out = (
-        docs.withColumn("_row_key", row_key(docs)).join(found, "_row_key", "left")
-        .withColumn("text", F.when(at.isNotNull(), redacted).otherwise(text))
-    )
+    found = scan_secrets(docs, corpus=corpus)
+    found = found.select(F.col("row_key").alias("key"), F.filter("spans", lambda x: x["verdict"] == "live").alias("live"))
+    found = found.where(F.size("live") > 0).dropDuplicates(["key"])
+
+    @F.pandas_udf("string")
+    def redact(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([None if s is None else redacted(t, s) for t, s in zip(texts, spans)], dtype=object)
+
+    ship_package(docs.sparkSession)
+    rows = docs.select(F.struct("*").alias("row"), row_key(docs).alias("key")).join(found, "key", "left")
+    # Only texts with live secrets go to Python.
+    text = redact(F.when(F.col("live").isNotNull(), F.col("row.text")), F.transform("live", lambda x: F.struct(x["start"], x["end"], x["kind"])))
+    rows = rows.select("row", text.alias("text"))
+    changed = {"text": F.coalesce("text", "row.text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(at.isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+        changed["n_chars"] = F.when(F.col("text").isNotNull(), F.length("text")).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
+    return rows.select(*(changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def joined_spans(spans: Column) -> Column:

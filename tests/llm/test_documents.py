@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -62,6 +64,32 @@ def test_one_document_of_each_group_stays(odd_rows):
     assert sorted(r[0] or 0 for r in kept) == [0, 1, 3, 6, 7]
 
 
+def test_every_text_and_link_survives_repeated_and_missing_ids(spark):
+    draw = random.Random(5)
+    words = [f"w{draw.randrange(10**6)}" for _ in range(300)]
+    chain = []
+    for i in range(9):
+        words[i * 30] = f"changed{i}"
+        chain.append(" ".join(words))
+    # Every second text of the chain has no id; id 3 stands on two texts that have nothing in common.
+    rows = [(None if i % 2 else 50 - i, t, "en", "a") for i, t in enumerate(chain)]
+    rows += [(1, "some text that has a copy here", "en", "a"), (3, "some text that has a copy here", "en", "a"), (3, "another text without any copy", "en", "a")]
+    rows += [(None, "nobody named this text at all", "en", "a")] * 2
+    docs = made_up(spark, rows).repartition(4)
+    code = [plain_fingerprint(t) for _, t, *_ in rows]
+    label = list(range(len(rows)))
+    while (lower := [min(m for m, d in zip(label, code) if (c ^ d).bit_count() <= 4) for c in code]) != label:
+        label = lower
+    expected = []
+    for (i, *_), own in zip(rows, label):
+        ids = [j for (j, *_), other in zip(rows, label) if other == own and j is not None]
+        expected.append((i or -1, min(ids, default=-1)))
+    found = [(r["id"] or -1, -1 if r["component"] is None else r["component"]) for r in simhash.near_duplicates(docs).collect()]
+    assert sorted(found) == sorted(expected)
+    kept = [r["text"] for r in simhash.one_of_each_group(docs).collect()]
+    assert len(kept) == len(set(label)) and {"another text without any copy", "nobody named this text at all"} < set(kept)
+
+
 def plain_fingerprint(text: str) -> int:
     words = text.lower().split()
     shingles = [" ".join(words[i:i + 4]) for i in range(max(len(words) - 3, 1))]
@@ -115,6 +143,18 @@ def test_word_tokenizer_equals_the_library():
     assert [np.frombuffer(x, "<u4").tolist() for x in bpe.word_tokenizer(path).encode(texts)] == [x.ids for x in expected]
 
 
+def test_long_pieces_take_little_memory():
+    # Random signs, made up for the test, without a space for 200 signs at a time.
+    tokenizer, draw = bpe.WordTokenizer(token_counts.default_vocabulary()), np.random.default_rng(3)
+    signs = [" ".join(map("".join, np.array([chr(c) for c in range(0x4E00, 0x6E00)])[draw.integers(0, 0x2000, (250, 200))])) for _ in range(40)]
+    tracemalloc.start()
+    ids = tokenizer.encode(signs)
+    held, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 400e6 and held - sum(map(len, ids)) < 20e6
+    assert np.frombuffer(ids[0], "<u4").tolist() == tokenizer.library.encode(signs[0], add_special_tokens=False).ids
+
+
 def test_packing_places_every_piece_once_and_tightly():
     draw = np.random.default_rng(2)
     counts = np.bincount(draw.integers(1, 2049, 3000), minlength=2049)
@@ -172,6 +212,25 @@ def test_secrets_are_found_judged_and_redacted(spark):
     assert texts[1] == "é [assign]' end" and texts[10] == rows[2][1]
 
 
+def test_redaction_takes_time_in_proportion_to_the_text():
+    # Checksums made up for the test.
+    draw = random.Random(1)
+    text = " é ".join(f"{draw.randrange(16**40):040x}" for _ in range(100_000))
+    spans = [s for s in secrets.candidates(text) if s["kind"] == "hex"]
+    began = time.process_time()
+    assert secrets.redacted(text, spans) == " é ".join(["[hex]"] * 100_000)
+    assert time.process_time() - began < 5
+    assert secrets.redacted("abcdef", [{"start": 1, "end": 3, "kind": "x"}, {"start": 2, "end": 5, "kind": "y"}]) == "a[x]f"
+
+
+def test_examples_are_told_by_the_whole_corpus(spark):
+    # A key made up for the test, copied by four owners; one document of them is left.
+    docs = made_up(spark, [(i, "api_key=Zx81kQ0pLm3vT6yRw2", "en", f"owner{i}") for i in range(4)])
+    left = docs.where("doc_id = 0")
+    assert secrets.without_live_secrets(left, docs).first()["text"] == "api_key=Zx81kQ0pLm3vT6yRw2"
+    assert secrets.without_live_secrets(left).first()["text"] == "[assign]"
+
+
 def test_random_secrets_of_any_alphabet_look_usable():
     # Random strings and fillers, made up for the test.
     draw, hexes, letters = random.Random(6), "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
