@@ -11,6 +11,7 @@ from keyflow.llm.secrets import without_live_secrets
 from keyflow.llm.simhash import one_of_each_group
 from keyflow.llm.token_counts import default_vocabulary
 from keyflow.session import scratch_path, tune_session
+from keyflow.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,8 +25,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with live-looking credentials replaced."""
-    return without_live_secrets(docs)
+    """All documents, with live-looking credentials replaced.
+
+    Owners are counted over the whole corpus: near-duplicates that are gone by now show that
+    a credential is an example.
+    """
+    return without_live_secrets(docs, read_table(spark, sf_dir, "documents"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +55,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each writes its result, which the next one reads."""
     tune_session(spark)
-    docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
+    docs = read_table(spark, sf_dir, "documents")
     folder = scratch_path(spark, "corpus-pipeline")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
