@@ -45,6 +45,8 @@ def slice_bounds(df: DataFrame, order_col: str, slices: int) -> list[float]:
     """
     values = df.select(F.col(order_col).cast("double").alias(order_col))
     key = (values.semanticHash(), order_col, slices)
+    if len(_BOUNDS_CACHE) > 1000:  # every micro-batch of a long stream is an input of its own
+        _BOUNDS_CACHE.clear()
     if key not in _BOUNDS_CACHE:
         probs = [i / slices for i in range(1, slices)]
         found = values.stat.approxQuantile(order_col, probs, 1.0 / (4 * slices))
@@ -227,6 +229,14 @@ def _filled(key: Column, kind: str) -> Column:
     return F.coalesce(key.cast("string"), F.lit(""))
 
 
+def _groups(keys: Sequence[str], kinds: dict[str, str]) -> dict[str, Column]:
+    """For every key, whether it is null and its filled value."""
+    out = {}
+    for i, k in enumerate(keys):
+        out |= {f"_null_{i}": F.col(k).isNull(), f"_key_{i}": _filled(F.col(k), kinds.get(k, "string"))}
+    return out
+
+
 def keyed_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -234,20 +244,24 @@ def keyed_scan(
     scans: Sequence[Scan],
     slices: int | None = None,
     bounds_from: DataFrame | None = None,
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per scan: its running value per ``keys`` in ``order``.
 
     ``order[0]`` is numeric and decides the slices; the full ``order`` must be unique within
     a key (or, for ``peers`` scans, rows with equal order share a result). A null key is a
     key like any other.
+
+    ``before`` continues earlier input, such as the last micro-batches of a stream: a row for
+    each key seen then, with the keys and, named like each scan, the value it had reached
+    (of ``previous`` a struct with the field ``v``). It counts as one more
+    slice in front, so only these few rows are joined.
     """
     keys, order = list(keys), list(order)
     sliced = with_slices(df, order[0], slices, bounds_from)
     # Windows, summaries and the join all go by the same non-null columns and plain equality,
     # so the rows keep the partitioning of their one shuffle up to the end.
-    kinds, groups = dict(df.dtypes), {}
-    for i, k in enumerate(keys):
-        groups |= {f"_null_{i}": F.col(k).isNull(), f"_key_{i}": _filled(F.col(k), kinds.get(k, "string"))}
+    groups = _groups(keys, dict(df.dtypes))
     sliced = sliced.withColumns(groups) if groups else sliced
     part = [*groups, SLICE]
     w = Window.partitionBy(*part).orderBy(*order)
@@ -256,6 +270,9 @@ def keyed_scan(
     totals = local.groupBy(*part).agg(
         *[s.total(F.col(f"_l_{s.name}"), order_key).alias(f"_t_{s.name}") for s in scans]
     )
+    if before is not None:
+        earlier = [F.col(s.name).alias(f"_t_{s.name}") for s in scans]
+        totals = totals.unionByName(before.select(*[c.alias(n) for n, c in groups.items()], F.lit(-1).alias(SLICE), *earlier))
     ws = Window.partitionBy(*groups).orderBy(SLICE) if keys else Window.orderBy(SLICE)
     carried = totals.select(
         *part, *[s.carry(F.col(f"_t_{s.name}"), ws).alias(f"_c_{s.name}") for s in scans]

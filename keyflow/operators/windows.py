@@ -33,6 +33,20 @@ def reduce_offset(offset_seconds: int, slide_seconds: int) -> int:
     return offset_seconds % slide_seconds
 
 
+def with_session_numbers(df: DataFrame, key: str, time_col: str, gap_us: int, seq: str = "seq") -> DataFrame:
+    """Add ``_t``, the time in microseconds, and ``_sid``, the number of the row's session among
+    those of its key; see ``sessions``."""
+    timed = df.withColumn("_t", F.unix_micros(F.col(time_col)))
+    order = ["_t", seq]
+    # Both scans slice the same time column, so its bounds are computed once.
+    bounds = timed.select("_t")
+    prev = keyed_scan(timed, [key], order, [previous("_prev_t", F.col("_t"))], bounds_from=bounds)
+    starts = F.when(F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") > F.lit(gap_us)), F.lit(1))
+    numbered = keyed_scan(prev.withColumn("_new", starts), [key], order, [running_count("_sid", F.col("_new"))],
+                          bounds_from=bounds)
+    return numbered.drop("_prev_t", "_new")
+
+
 def sessions(df: DataFrame, key: str, time_col: str, gap_us: int, seq: str = "seq",
              aggs: Sequence[Column] = ()) -> DataFrame:
     """Gap sessions per key: events ordered by time form one session while each is at most
@@ -43,15 +57,7 @@ def sessions(df: DataFrame, key: str, time_col: str, gap_us: int, seq: str = "se
     scan finds each event's predecessor and a second one numbers the sessions, so a very
     active key is spread across slices of time.
     """
-    t_us = F.unix_micros(F.col(time_col))
-    timed = df.withColumn("_t", t_us)
-    order = ["_t", seq]
-    # Both scans slice the same time column, so its bounds are computed once.
-    bounds = timed.select("_t")
-    prev = keyed_scan(timed, [key], order, [previous("_prev_t", F.col("_t"))], bounds_from=bounds)
-    starts = F.when(F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") > F.lit(gap_us)), F.lit(1))
-    numbered = keyed_scan(prev.withColumn("_new", starts), [key], order, [running_count("_sid", F.col("_new"))],
-                          bounds_from=bounds)
+    numbered = with_session_numbers(df, key, time_col, gap_us, seq)
     aggs = [F.count(F.lit(1)).alias("cnt"), *aggs]
     grouped = numbered.groupBy(key, "_sid").agg(F.min("_t").alias("_s"), F.max("_t").alias("_e"), *aggs)
     return grouped.select(

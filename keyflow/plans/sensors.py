@@ -5,12 +5,13 @@ taken per sensor in arrival order (seq), and the alerts never read the reading t
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import alerts, routing, windows
+from keyflow.operators.reducing import reduce_by_key
 from keyflow.session import scratch_path
-from keyflow.sinks.files import read_labelled, write_by_key, write_labelled
+from keyflow.sinks.files import read_labelled, write_by_key, write_labelled, write_routes
 from keyflow.sources.tables import fail_fast_sensor_lines, read_table, split_sensor_lines
 
 READING = ["seq", "sensor_id", "temperature", "ts", "received_at"]
@@ -191,9 +192,7 @@ def sensor_low_side_output(spark: SparkSession, data_dir: str, path: str | None
     """Readings routed to main (> threshold) and low; each route is written as its own
     output, and both are read back with their route."""
     path = path or scratch_path(spark, "sensor_low_side_output")
-    routed = readings(spark, data_dir).select("seq", "sensor_id", "temperature", "ts")
-    main, low = routing.side_outputs(routed, F.col("temperature") > F.lit(threshold))
-    write_labelled({"main": main, "low": low}, path)
+    write_routes(low_route(readings(spark, data_dir).select("seq", "sensor_id", "temperature", "ts"), threshold), path, "route")
     back = [read_labelled(spark, path, r).withColumn("route", F.lit(r)) for r in ("main", "low")]
     return routing.union_all(*back).select("seq", "route", "sensor_id", "temperature", "ts")
 
@@ -220,6 +219,54 @@ FROM (SELECT *, floor(ts / 3600)::BIGINT AS h FROM readings) GROUP BY sensor_id,
 """)
 
 
+def greatest_climb(earlier: Column, later: Column) -> Column:
+    """Joins what two neighbouring stretches of readings know of climbs.
+
+    A stretch keeps its lowest and highest reading, of equal ones the first, and its greatest
+    climb. The greatest climb of both lies in one of them or leads from the earlier stretch's
+    lowest to the later one's highest reading. Values that shall be great are kept negated, so
+    the least one is wanted everywhere.
+    """
+    low, high = earlier["low"], later["high"]
+    across = F.struct(
+        (high["negated"] + low["value"]).alias("negated"), high["seq"].alias("high_seq"), low["seq"].alias("low_seq"), low["value"].alias("low"),
+        (-high["negated"]).alias("high"),
+    )
+    return F.struct(
+        F.least(earlier["low"], later["low"]).alias("low"), F.least(earlier["high"], later["high"]).alias("high"),
+        F.least(earlier["climb"], later["climb"], across).alias("climb"),
+    )
+
+
+def sensor_daily_climb(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and day of arrival, the greatest rise from a reading to a later one."""
+    value = F.col("temperature")
+    none = F.lit(None).cast("struct<negated:double,high_seq:bigint,low_seq:bigint,low:double,high:double>")
+    single = F.struct(
+        F.struct(value.alias("value"), "seq").alias("low"), F.struct((-value).alias("negated"), "seq").alias("high"), none.alias("climb")
+    )
+    daily = readings(spark, data_dir).select("sensor_id", F.to_date("received_at").alias("day"), "seq", "temperature")
+    found = reduce_by_key(daily, ["sensor_id", "day"], ["seq"], single, greatest_climb, "found", bounds_from=seq_bounds(spark, data_dir))
+    return found.where("found.climb.negated < 0").select(
+        "sensor_id", "day", (-F.col("found.climb.negated")).alias("climb"),
+        *[f"found.climb.{c}" for c in ("low", "low_seq", "high", "high_seq")],
+    )
+
+
+SENSOR_DAILY_CLIMB_SQL = _with_readings("""
+, daily AS (SELECT sensor_id, CAST(received_at AS DATE) AS day, seq, temperature FROM readings),
+climbs AS (
+  SELECT *, min(temperature) OVER (PARTITION BY sensor_id, day ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS low FROM daily
+), best AS (
+  SELECT sensor_id, day, temperature - low AS climb, low, temperature AS high, seq AS high_seq FROM climbs WHERE temperature > low
+  QUALIFY row_number() OVER (PARTITION BY sensor_id, day ORDER BY temperature - low DESC, seq) = 1
+)
+SELECT b.sensor_id, b.day, any_value(climb) AS climb, any_value(low) AS low, min(d.seq) AS low_seq, any_value(high) AS high,
+       any_value(high_seq) AS high_seq
+FROM best b JOIN daily d ON d.sensor_id = b.sensor_id AND d.day = b.day AND d.temperature = b.low GROUP BY b.sensor_id, b.day
+""")
+
+
 def sensor_parse_quality_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: lines received, accepted, rejected, and repeats of an earlier line."""
     from keyflow.functions.parsing import sensor_fields
@@ -263,7 +310,7 @@ def sensor_alert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_key_partitioned_write(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Readings written in one folder per sensor, read back."""
+    """Readings written in files ordered by sensor, read back."""
     path = path or scratch_path(spark, "sensor_key_partitioned_write")
     write_by_key(readings(spark, data_dir).select("seq", "sensor_id", "temperature", "ts"), path, "sensor_id", "seq")
     return spark.read.parquet(path).select("seq", "sensor_id", "temperature", "ts")

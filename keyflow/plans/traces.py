@@ -3,13 +3,20 @@ watermarks, sliding and session windows, and per-hour distinct users."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import windows
 from keyflow.operators.watermarks import watermark_before
+from keyflow.operators.window_rows import apply_to_windows
+from keyflow.session import ship_by_value
 from keyflow.sources.tables import read_table
 
+ship_by_value(__name__)
+
 SECOND_US = 1_000_000
 
 
@@ -102,6 +109,38 @@ FROM s GROUP BY user_id, sid
 """
 
 
+def steps_of_session(session: tuple, events: Iterator[tuple[int, int, int]]) -> Iterator[tuple[str, int, int, int]]:
+    """(user, type, next type, milliseconds between) of each event but a session's first."""
+    for (_, before, left), (_, after, reached) in pairwise(events):
+        yield session[0], before, after, reached - left
+
+
+def trace_type_transitions(spark: SparkSession, data_dir: str, gap_s: int = 10) -> DataFrame:
+    """How often one event type follows another within the sessions of a user, how soon, and
+    with what share of all steps from that type. Events without a user or type do not count."""
+    kept = traces(spark, data_dir).where("user_id is not null and event_type is not null")
+    events = windows.with_session_numbers(kept, "user_id", "event_time", gap_s * SECOND_US)
+    steps = apply_to_windows(
+        events.select("user_id", "_sid", "seq", "event_type", "ts"), ["user_id", "_sid"], ["ts", "seq"], steps_of_session,
+        "user_id string, from_type int, to_type int, gap_ms long",
+    )
+    by_user = steps.groupBy("from_type", "to_type", "user_id").agg(F.count("*").alias("n"), F.sum("gap_ms").alias("gap"))
+    pairs = by_user.groupBy("from_type", "to_type").agg(F.sum("n").alias("steps"), F.count("*").alias("users"), F.sum("gap").alias("gap"))
+    from_all = pairs.groupBy("from_type").agg(F.sum("steps").alias("all"))
+    return pairs.join(from_all, "from_type").select(
+        "from_type", "to_type", "steps", "users", (F.col("gap") / F.col("steps") / 1000).alias("avg_gap_s"), (F.col("steps") / F.col("all")).alias("share")
+    )
+
+
+TRACE_TYPE_TRANSITIONS_SQL = """
+WITH t AS (SELECT *, lag(ts) OVER w AS before, lag(event_type) OVER w AS from_type FROM user_traces
+           WHERE user_id IS NOT NULL AND event_type IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq))
+SELECT from_type, event_type AS to_type, count(*) AS steps, count(DISTINCT user_id) AS users, avg(ts - before) / 1000 AS avg_gap_s,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_type) AS share
+FROM t WHERE ts - before <= 10000 GROUP BY from_type, event_type
+"""
+
+
 def approx_distinct_users_per_hour(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per hour of event time: exact event count and a HyperLogLog++ estimate of distinct
     users (relative standard deviation ``rsd``), merged from map-side sketches."""
