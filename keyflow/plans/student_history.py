@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,27 +27,32 @@ def update_record_history(records: DataFrame, path: str, checkpoint: str) -> Non
     number of its micro-batch.
     """
     spark, current = records.sparkSession, _current(path)
+    holding: list[DataFrame] = []
+
+    def held(rows: DataFrame) -> DataFrame:
+        """``rows``, computed once for the several uses that a keyed scan makes of them."""
+        holding.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
+        return rows
 
     def step(batch: DataFrame, number: int) -> None:
-        rows = batch.where("id is not null").select("id", "seq", *FIELDS)
+        rows = held(batch.where("id is not null").select("id", "seq", *FIELDS))
         known = current.read(spark, number - 1)
         record = F.struct(*FIELDS)
-        compared = keyed_scan(
-            rows, ["id"], ["seq"], [previous("before", record)], bounds_from=batch.select("seq"),
-            before=known.select("id", F.struct(record.alias("v")).alias("before")),
-        )
+        compared = held(keyed_scan(
+            rows, ["id"], ["seq"], [previous("before", record)], before=known.select("id", F.struct(record.alias("v")).alias("before"))
+        ))
         # A null struct stands for no record at all, so the first one always begins a version.
         begins = F.when(~F.col("before").eqNullSafe(record), F.lit(1))
         numbered = keyed_scan(
-            compared.withColumn("begins", begins), ["id"], ["seq"], [running_count("version", F.col("begins"))], bounds_from=batch.select("seq"),
+            compared.withColumn("begins", begins), ["id"], ["seq"], [running_count("version", F.col("begins"))],
             before=known.select("id", F.col("version").cast("long").alias("version")),
         )
-        parts = numbered.groupBy("id", F.col("version").cast("int").alias("version")).agg(
+        parts = held(numbered.groupBy("id", F.col("version").cast("int").alias("version")).agg(
             F.min_by(F.struct(*FIELDS), "seq").alias("record"), F.min("seq").alias("from_seq"), F.count("*").alias("records")
-        )
+        ))
         # The versions that this micro-batch continues or ends.
         touched = known.join(parts.select("id").distinct(), "id", "left_semi")
-        versions = (
+        versions = held(
             parts.select("id", "version", "record.*", "from_seq", "records").unionByName(touched).groupBy("id", "version")
             .agg(F.min_by(F.struct(*FIELDS), "from_seq").alias("record"), F.min("from_seq").alias("from_seq"), F.sum("records").alias("records"))
             .select("id", "version", "record.*", "from_seq", "records")
@@ -56,6 +62,8 @@ def update_record_history(records: DataFrame, path: str, checkpoint: str) -> Non
         changes = spark.read.schema(f"{VERSION}, to_seq long").parquet(staged)
         changes.where("to_seq is not null").write.mode("overwrite").parquet(f"{path}/closed/batch_id={number}")
         current.update(spark, changes.where("to_seq is null"), number)
+        while holding:
+            holding.pop().unpersist()
 
     run_available(records.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint))
 

@@ -84,34 +84,6 @@ def running_count_stream(df: DataFrame, key: str, order: Sequence[str], name: st
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
-def running_count_by_bucket_stream(df: DataFrame, key: str, order: Sequence[str], name: str = "count",
-                                   buckets: int = 1024) -> DataFrame:
-    """``running_count_stream`` for keys with many distinct values (such as words).
-
-    Keys are grouped into ``buckets`` hash buckets, so each micro-batch makes at most that
-    many Python calls, each counting all of its keys at once with pandas; the state of a
-    bucket is its keys and their counts so far. A hot key still arrives with its bucket in
-    one call per micro-batch, bounded by the batch size.
-    """
-    key_type = df.schema[key].dataType
-    out_schema = StructType([*df.schema.fields, StructField(name, LongType())])
-    state_schema = StructType([StructField("keys", ArrayType(key_type)), StructField("counts", ArrayType(LongType()))])
-    columns = [f.name for f in df.schema.fields]
-
-    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _rows(batches, order)
-        seen = dict(zip(state.get[0], state.get[1])) if state.exists else {}
-        before = pdf[key].map(seen).fillna(0).astype(np.int64).to_numpy()
-        pdf[name] = before + pdf.groupby(key, sort=False).cumcount().to_numpy(dtype=np.int64) + 1
-        seen.update(pdf.groupby(key, sort=False)[name].max().to_dict())
-        state.update((list(seen.keys()), [int(v) for v in seen.values()]))
-        yield pdf[[*columns, name]]
-
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    return bucketed.groupBy("_bucket").applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
 def running_sum_stream(df: DataFrame, key: str, value: str, order: Sequence[str], name: str = "total") -> DataFrame:
     """For every row, the running sum of ``value`` for its key (a rolling ``sum`` that
     emits once per row, not once per micro-batch)."""

@@ -142,30 +142,6 @@ def test_deadline_stream_with_timers(spark, tmp_path):
     assert got == want
 
 
-def test_running_count_by_bucket_across_batches(spark, tmp_path):
-    from keyflow.operators.keyed_scan import keyed_scan, running_count
-    from keyflow.streaming.stateful import running_count_by_bucket_stream
-
-    rnd = random.Random(12)
-    vocabulary = ["a", "b", "", "Love", "love", "x" * 50] + [f"w{i}" for i in range(40)]
-    folder = str(tmp_path / "in")
-    seq = 0
-    rows_all = []
-    for _ in range(4):
-        rows = []
-        for _ in range(150):
-            seq += 1
-            rows.append((seq, 0, "a" if rnd.random() < 0.3 else rnd.choice(vocabulary)))
-        rows_all += rows
-        spark.createDataFrame(rows, "seq long, pos int, word string").coalesce(1).write.mode("append").parquet(folder)
-    stream = spark.readStream.schema("seq long, pos int, word string").option("maxFilesPerTrigger", "1").parquet(folder)
-    _run(running_count_by_bucket_stream(stream, "word", ["seq", "pos"], buckets=7), str(tmp_path / "out"), str(tmp_path / "c"))
-    got = sorted((r.seq, r["count"]) for r in spark.read.parquet(str(tmp_path / "out")).collect())
-    batch = keyed_scan(spark.createDataFrame(rows_all, "seq long, pos int, word string"), ["word"], ["seq", "pos"],
-                       [running_count("count")])
-    assert got == sorted((r.seq, r["count"]) for r in batch.collect())
-
-
 def test_running_over_stream_releases_peers_together(spark, tmp_path):
     from keyflow.operators import rolling
     from keyflow.streaming.keyed_state import running_over_stream

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import os
+import glob
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from keyflow.operators.routing import key_by
-from keyflow.sinks.files import read_labelled, write_by_key, write_labelled
+from keyflow.sinks.files import read_labelled, write_by_key, write_labelled, write_routes
 from keyflow.sinks.upsert import JdbcTarget, merge_statement
 from keyflow.sources.csv_table import read_csv_table, split_complete
 
@@ -26,16 +26,22 @@ def test_csv_table_with_declared_schema(spark, tmp_path):
     assert missing == sorted([("name",), ("id",), ("age",), ("age",)])
 
 
-def test_write_by_key_lays_out_one_folder_per_key(spark, tmp_path):
-    rows = [(i, 1 if i % 3 else i % 7, float(i)) for i in range(300)]
-    df = spark.createDataFrame(rows, "seq long, sensor_id int, temperature double")
+def test_write_by_key_keeps_a_key_in_few_files(spark, tmp_path):
+    rows = [(i, 1 if i % 3 else i % 50, float(i)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "seq long, sensor_id int, temperature double").repartition(7)
     out = str(tmp_path / "by_key")
-    write_by_key(key_by(df, "sensor_id"), out, "sensor_id", "seq", partitions=4)
-    folders = sorted(os.listdir(out))
-    assert all(f.startswith("sensor_id=") for f in folders if not f.startswith(("_", ".")))
+    write_by_key(df, out, "sensor_id", "seq", partitions=4)
     back = spark.read.parquet(out)
     assert sorted(tuple(r) for r in back.select("seq", "sensor_id", "temperature").collect()) == sorted(rows)
-    assert back.where("sensor_id = 1").count() == sum(1 for r in rows if r[1] == 1)
+    files = sorted(glob.glob(f"{out}/*.parquet"))
+    ranges = [[f(pq.read_table(x).column("sensor_id").to_pylist()) for f in (min, max)] for x in files]
+    assert len(files) == 4 and sum(low <= 30 <= high for low, high in ranges) == 1
+
+
+def test_routes_are_written_as_separate_outputs(spark, tmp_path):
+    df = spark.createDataFrame([(1, "main"), (2, "low"), (3, "main")], "seq long, route string")
+    write_routes(df, str(tmp_path / "out"), "route")
+    assert sorted(r.seq for r in read_labelled(spark, str(tmp_path / "out"), "main").collect()) == [1, 3]
 
 
 def test_labelled_outputs_keep_their_own_columns(spark, tmp_path):
