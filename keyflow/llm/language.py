@@ -18,11 +18,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.runtime import ship_package
+from keyflow.llm.runtime import ship_package, stretch
 from keyflow.sources.tables import read_table
 
-#: The fitted sample of each language: documents, and characters in all of them.
-SAMPLE_DOCS, SAMPLE_CHARS = 200, 20_000
+#: The fitted sample of each language: documents, and characters of a stretch of each.
+SAMPLE_DOCS, SAMPLE_CHARS = 200, 200
 #: A text is parsed in stretches of this many characters, and so many characters at once.
 STRETCH, GROUP_CHARS = 1024, 2_000_000
 #: Bits that name one of all letters there are.
@@ -191,18 +191,17 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> LanguageModel:
     """A model of the languages in ``lang_col``; rows without a language or text are left out.
 
-    It learns from a fixed random sample: up to ``SAMPLE_DOCS`` documents of each language,
-    and ``SAMPLE_CHARS`` characters of them, an equal part of each.
+    It learns from a fixed random sample: up to ``SAMPLE_DOCS`` documents of each language, and
+    ``SAMPLE_CHARS`` characters from a random place in each, as headers and menus stand first.
     """
     draw = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "text")
-    share = SAMPLE_CHARS // 50
     rows = (
-        labelled.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.substring(text_col, 1, share).alias("text"))
+        labelled.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), stretch(F.col(text_col), SAMPLE_CHARS, F.col(id_col)).alias("text"))
         .where("lang is not null and text is not null")
         .withColumn("n", F.row_number().over(draw)).where(F.col("n") <= SAMPLE_DOCS)
         .groupBy("lang").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("n", "text"))), lambda x: x["text"]), " ").alias("text"))
     )
-    return LanguageModel({r["lang"]: r["text"][:SAMPLE_CHARS] for r in rows.collect()})
+    return LanguageModel({r["lang"]: r["text"] for r in rows.collect()})
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
@@ -232,7 +231,7 @@ def in_a_language(docs: DataFrame) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     model = fit_languages(docs.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), language_of(spark, model, F.col("text")).alias("x")).select(
         "doc_id", "held_out", F.col("x.lang").alias("lang_pred"), F.col("x.score").alias("score")

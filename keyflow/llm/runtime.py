@@ -7,7 +7,8 @@ import zipfile
 from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import keyflow
 from keyflow.session import checkpoint_root, scratch_path
@@ -35,6 +36,12 @@ def ship_package(spark: SparkSession) -> None:
     context.addPyFile(archive)
 
 
+def stretch(text: Column, length: int, seed: Column) -> Column:
+    """``length`` characters from a place in ``text`` that ``seed`` decides; shorter texts whole."""
+    places = F.greatest(F.length(text) - length, F.lit(0)) + 1
+    return F.substring(text, (F.pmod(F.xxhash64(seed, F.lit("place")), places) + 1).cast("int"), F.lit(length))
+
+
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``df.mapInArrow`` with this package importable on every executor."""
     ship_package(df.sparkSession)

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.runtime import ship_package
+from keyflow.llm.runtime import ship_package, stretch
 from keyflow.sources.tables import read_table
 
 # English insults and expressions of contempt, by strength of the claim.
@@ -150,14 +150,15 @@ def train_classifier(bags: list[set[str]], target: np.ndarray) -> ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from documents (doc_id, text) and labels (doc_id, toxic).
 
-    It learns from up to ``SAMPLE_DOCS`` random documents of each label. Without labelled
-    documents, only the list of insults speaks.
+    It learns from up to ``SAMPLE_DOCS`` random documents of each label; of longer ones, from
+    ``SAMPLE_CHARS`` characters at a random place. Unless both labels occur, only the list of
+    insults speaks.
     """
     labels = labels.where("toxic is not null").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
     drawn = [labels.where(F.col("toxic") == x).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS) for x in (True, False)]
     # The drawn labels are at most twice SAMPLE_DOCS rows.
     sample = (
-        docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS)
+        docs.where("text is not null").select("doc_id", stretch(F.col("text"), SAMPLE_CHARS, F.col("doc_id")).alias("text"))
         .join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").toPandas().sort_values(["doc_id", "text"])
     )
     if sample["toxic"].nunique() < 2:
@@ -185,6 +186,6 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels."""
     docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     scored = with_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
