@@ -1,9 +1,12 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
 A pseudo-random rotation (three rounds of random signs and a fast Hadamard transform) turns a
-unit vector, whose bucket is the signed axis nearest to it. Each table has a rotation of its
-own. A query looks into the buckets of its nearest axes in every table, and whatever it finds
-there is compared exactly.
+unit vector, and the signed axis nearest to it is its hash. Each table has rotations of its own
+and joins two hashes, the second over as many axes as keep buckets small. A query looks into its
+best buckets in every table, and whatever it finds there is compared exactly.
+
+How many buckets it takes is measured: some queries are first compared with all vectors, and
+the ranks of the buckets where their nearest lie tell how far the others must look.
 """
 
 from __future__ import annotations
@@ -17,9 +20,9 @@ from keyflow.llm.runtime import ship_package, stored
 from keyflow.llm.vectors import cosines, for_each_length, unit_rows, usable_vectors
 from keyflow.sources.tables import read_table
 
-#: Tables, and the part of all axes that a query probes in each. On unrelated 64-dimensional
-#: vectors, where the nearest are hardly nearer than others, this finds over 0.95 of them.
-TABLES, PROBED = 4, 0.25
+#: Hash tables. Queries compared with all vectors, and the part of their nearest that must lie in
+#: the buckets looked into; recall over all queries is close to it.
+TABLES, SAMPLE_QUERIES, RECALL = 16, 200, 0.95
 #: Vectors of a bucket, and queries to it, that meet in one task; pairs compared in one step,
 #: and those of them compared exactly at once.
 CELL_ROWS, STEP_PAIRS, EXACT_PAIRS = 50_000, 4_000_000, 100_000
@@ -42,11 +45,53 @@ def rotated(units: np.ndarray, table: int) -> np.ndarray:
     return out
 
 
-def nearest_axes(units: np.ndarray, table: int, count: int) -> np.ndarray:
-    """The ``count`` signed axes nearest to each row, nearest first."""
-    turned = rotated(units, table)
-    both = np.concatenate([turned, -turned], axis=1)
-    return np.argsort(-both, axis=1, kind="stable")[:, :count]
+def second_axes(rows: int, length: int) -> int:
+    """Signed axes of the second hash: buckets grow with the power 0.6 of the table.
+
+    So the vectors of a bucket, and the buckets a table has, both grow slower than the table.
+    """
+    axes = 2 << max(length - 1, 0).bit_length()
+    return min(axes, 1 << max(0, round(np.log2(2 * rows**0.6 / axes))))
+
+
+def axis_scores(units: np.ndarray, table: int, second: int) -> tuple[np.ndarray, np.ndarray]:
+    """How near each row is to the signed axes of the table's two hashes."""
+    first, other = rotated(units, 2 * table), np.zeros((len(units), 1))
+    if second > 1:
+        other = rotated(units, 2 * table + 1)[:, :second // 2]
+        other = np.concatenate([other, -other], axis=1)
+    return np.concatenate([first, -first], axis=1), other
+
+
+def own_bucket(units: np.ndarray, table: int, second: int) -> np.ndarray:
+    """The bucket each row is filed under: its nearest axis in both hashes."""
+    first, other = axis_scores(units, table, second)
+    return first.argmax(axis=1) * second + other.argmax(axis=1)
+
+
+def bucket_scores(units: np.ndarray, table: int, second: int) -> np.ndarray:
+    """How near each row is to every bucket of a table."""
+    first, other = axis_scores(units, table, second)
+    return (first[:, :, None] + other[:, None, :]).reshape(len(units), -1)
+
+
+def best_buckets(units: np.ndarray, table: int, second: int, count: int) -> np.ndarray:
+    """The ``count`` buckets nearest to each row."""
+    parts = []
+    for at in range(0, len(units), 64):
+        scores = bucket_scores(units[at:at + 64], table, second)
+        parts.append(np.argpartition(-scores, min(count, scores.shape[1]) - 1, axis=1)[:, :count])
+    return np.concatenate(parts)
+
+
+def buckets_needed(queries: np.ndarray, near: np.ndarray, second: int) -> int:
+    """Buckets to look into in each table so that ``RECALL`` of the pairs (query, near) meet."""
+    ranks = []
+    for table in range(TABLES):
+        own = own_bucket(near, table, second)
+        scores = [bucket_scores(queries[i:i + 1], table, second)[0] for i in range(len(queries))]
+        ranks.append([(x > x[bucket]).sum() + 1 for x, bucket in zip(scores, own)])
+    return int(np.quantile(np.min(ranks, axis=0), RECALL, method="higher"))
 
 
 def best_in_cell(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -74,22 +119,72 @@ def best_in_cell(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFr
     return pd.concat(found)
 
 
-def probe(vectors: DataFrame, queries: DataFrame, k: int, tables: int, part: float) -> DataFrame:
-    """(query_id, vec_id, score) of the k nearest in each bucket that a query probes."""
+def fewer_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """``vectors`` without those that are never among the k nearest: all but k + 1 of equal ones."""
+    equal = Window.partitionBy("length", "vector").orderBy("id")
+    return vectors.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).drop("copy")
+
+
+def search_plan(vectors: DataFrame, queries: DataFrame, k: int) -> dict[int, tuple[int, int]]:
+    """For each length of vectors: axes of the second hash, and buckets to look into in a table.
 
-    def buckets(count_of):
-        @F.pandas_udf("array<int>")
+    ``SAMPLE_QUERIES`` queries are compared with all vectors. Lengths that they miss are rare
+    and have no entry; their vectors share one bucket.
+    """
+    sample = queries.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_QUERIES).toPandas()
+    if sample.empty:
+        return {}
+
+    def nearest(batches):
+        best = pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "vector": []})
+        for batch in batches:
+            for length, rows in batch.groupby("length"):
+                if (asked := sample[sample["length"] == length]).empty:
+                    continue
+                found = best_in_cell(asked, rows, k).merge(rows[["id", "vector"]], left_on="vec_id", right_on="id")
+                best = pd.concat([best, found.drop(columns="id")]) if len(best) else found.drop(columns="id")
+                best = best.sort_values(["score", "vec_id"], ascending=[False, True]).groupby("query_id").head(k)
+        yield best
+
+    found = vectors.mapInPandas(nearest, "query_id long, vec_id long, score double, vector array<double>")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    near = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).toPandas()
+    pairs = near.merge(sample, left_on="query_id", right_on="id", suffixes=("", "_asked"))
+    lengths = [int(n) for n in pairs["length"].unique()]
+    plan = {}
+    for length, rows in vectors.where(F.col("length").isin(lengths)).groupBy("length").count().collect():
+        same, second = pairs[pairs["length"] == length], second_axes(rows, length)
+        plan[length] = second, buckets_needed(unit_rows(same["vector_asked"]), unit_rows(same["vector"]), second)
+    return plan
+
+
+def probe(vectors: DataFrame, queries: DataFrame, k: int, plan: dict[int, tuple[int, int]]) -> DataFrame:
+    """(query_id, vec_id, score) of the k nearest in each group of buckets that a query looks into.
+
+    A group holds the buckets with the same axis in the first hash. Vectors of a length without
+    a plan are all in one bucket.
+    """
+
+    def buckets(choose):
+        @F.pandas_udf("array<struct<bucket: long, second: int>>")
         def assign(column: pd.Series) -> pd.Series:
-            def nearest(units: np.ndarray) -> np.ndarray:
+            def find(units: np.ndarray) -> list:
+                if (own := plan.get(units.shape[1])) is None:
+                    return [[(0, 0)]] * len(units)
                 axes = 2 << max(units.shape[1] - 1, 0).bit_length()
-                return np.concatenate([nearest_axes(units, t, count_of(axes)) + t * axes for t in range(tables)], axis=1)
-            return for_each_length(column, nearest)
+                found = [np.divmod(choose(units, t, *own), own[0]) for t in range(TABLES)]
+                first = np.concatenate([x + t * axes for t, (x, _) in enumerate(found)], axis=1)
+                second = np.concatenate([x for _, x in found], axis=1)
+                return [list(zip(a, b)) for a, b in zip(first.tolist(), second.tolist())]
+            return for_each_length(column, find)
         return assign
 
-    own, probed = buckets(lambda axes: 1), buckets(lambda axes: int(np.ceil(axes * part)))
-    filed = vectors.select("id", "vector", "length", F.lit(False).alias("asks"), F.explode(own("vector")).alias("bucket"))
-    asked = queries.select("id", "vector", "length", F.lit(True).alias("asks"), F.explode(probed("vector")).alias("bucket"))
-    both = filed.union(asked)
+    def placed(rows: DataFrame, asks: bool, choose) -> DataFrame:
+        found = rows.withColumn("place", F.explode(buckets(choose)("vector")))
+        return found.select("id", "vector", "length", F.lit(asks).alias("asks"), "place.bucket", "place.second")
+
+    filed = placed(vectors, False, lambda units, table, second, count: own_bucket(units, table, second)[:, None])
+    both = filed.union(placed(queries, True, best_buckets))
     # A large bucket is cut both ways, by vectors and by queries, into cells where all meet.
     sizes = both.groupBy("length", "bucket").agg(
         F.ceil(F.count_if(~F.col("asks")) / CELL_ROWS).alias("files"), F.ceil(F.count_if("asks") / CELL_ROWS).alias("asked")
@@ -99,14 +194,17 @@ def probe(vectors: DataFrame, queries: DataFrame, k: int, tables: int, part: flo
         both.join(sizes, ["length", "bucket"]).withColumn("mine", F.pmod(F.xxhash64("id"), mine))
         .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
         .withColumn("cell", F.when(F.col("asks"), F.struct("mine", "other")).otherwise(F.struct(F.col("other").alias("mine"), F.col("mine").alias("other"))))
-        .select("length", "bucket", "cell", "id", "vector", "asks")
+        .select("length", "bucket", "cell", "id", "vector", "asks", "second")
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        asks = rows["asks"].to_numpy(bool)
-        if asks.all() or not asks.any():
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return best_in_cell(rows[asks], rows[~asks], k)
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        for _, same in rows.groupby("second"):
+            asks = same["asks"].to_numpy(bool)
+            if asks.any() and not asks.all():
+                found.append(best_in_cell(same[asks], same[~asks], k))
+        best = pd.concat(found[1:] or found).sort_values(["score", "vec_id"], ascending=[False, True])
+        return best.groupby("query_id").head(k)
 
     return cells.groupBy("length", "bucket", "cell").applyInPandas(compare, "query_id long, vec_id long, score double")
 
@@ -121,18 +219,18 @@ def nearest_neighbours(
     take no part. Ids are taken to be unique. An empty table gives no rows.
     """
     ship_package(rows.sparkSession)
-    vectors = usable_vectors(rows, id_col, vector_col)
-    asked = vectors.join(queries.select(F.col(id_col).cast("long").alias("id")).distinct(), "id", "left_semi")
+    every = usable_vectors(rows, id_col, vector_col)
+    vectors = stored(fewer_copies(every, k))
+    asked = every.join(queries.select(F.col(id_col).cast("long").alias("id")).distinct(), "id", "left_semi")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
     def ranked(found: DataFrame) -> DataFrame:
         return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
-    found = stored(ranked(probe(vectors, asked, k, TABLES, PROBED)))
+    found = stored(ranked(probe(vectors, asked, k, search_plan(vectors, asked, k))))
     short = asked.join(found.where(F.col("rank") == k), F.col("id") == F.col("query_id"), "left_anti")
     if not short.isEmpty():
-        # All axes of one table hold all vectors.
-        found = ranked(found.drop("rank").union(probe(vectors, short, k, 1, 1.0)))
+        found = ranked(found.drop("rank").union(probe(vectors, short, k, {})))
     return found.select("query_id", "rank", "vec_id", "score")
 
 
