@@ -51,7 +51,7 @@ def second_axes(rows: int, length: int) -> int:
     So the vectors of a bucket, and the buckets a table has, both grow slower than the table.
     """
     axes = 2 << max(length - 1, 0).bit_length()
-    return min(axes, 1 << max(0, round(np.log2(2 * rows**0.6 / axes))))
+    return min(axes, 1 << max(0, round(np.log2(8 * rows**0.6 / axes))))
 
 
 def axis_scores(units: np.ndarray, table: int, second: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,26 +86,23 @@ def best_buckets(units: np.ndarray, table: int, second: int, count: int) -> np.n
 
 def buckets_needed(queries: np.ndarray, near: np.ndarray, second: int) -> int:
     """Buckets to look into in each table so that ``RECALL`` of the pairs (query, near) meet."""
-    ranks = []
+    ranks = np.full(len(near), np.iinfo(np.int64).max)
     for table in range(TABLES):
         own = own_bucket(near, table, second)
-        scores = [bucket_scores(queries[i:i + 1], table, second)[0] for i in range(len(queries))]
-        ranks.append([(x > x[bucket]).sum() + 1 for x, bucket in zip(scores, own)])
-    return int(np.quantile(np.min(ranks, axis=0), RECALL, method="higher"))
+        for at in range(0, len(near), 64):
+            scores = bucket_scores(queries[at:at + 64], table, second)
+            reached = np.take_along_axis(scores, own[at:at + 64, None], axis=1)
+            ranks[at:at + 64] = np.minimum(ranks[at:at + 64], (scores > reached).sum(axis=1) + 1)
+    return int(np.quantile(ranks, RECALL, method="higher"))
 
 
-def best_in_cell(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each query's k nearest of ``rows`` other than itself; ties go to the smaller id.
+def nearest_rows(own: np.ndarray, asked: np.ndarray, ids: np.ndarray, units: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """(query id, id, cosine) of the k of ``units`` nearest to each of ``asked`` but itself.
 
-    Of equal vectors only the k + 1 smallest ids can be among them, and each step keeps k rows
-    a query, so copies and ties cost no more memory than other vectors.
+    ``ids`` ascend, so that ties go to the smaller id. Each step keeps k rows a query, so ties
+    cost no more memory than other vectors.
     """
-    rows = rows.sort_values("id")
-    asked, units = unit_rows(queries["vector"]), unit_rows(rows["vector"])
-    same = pd.Series([x.tobytes() for x in units])
-    few = (same.groupby(same, sort=False).cumcount() <= k).to_numpy()
-    units, ids, own, found = units[few], rows["id"].to_numpy()[few], queries["id"].to_numpy(), []
-    step = max(1, STEP_PAIRS // len(ids))
+    found, step = [], max(1, STEP_PAIRS // len(ids))
     for at in range(0, len(own), step):
         near = asked[at:at + step] @ units.T
         near[own[at:at + step, None] == ids[None, :]] = -np.inf
@@ -115,8 +112,36 @@ def best_in_cell(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFr
         score = np.concatenate([cosines(asked[at + q[i]], units[r[i]]) for i in parts] or [np.zeros(0)])
         order = np.lexsort((r, -score, q))
         best = order[np.arange(len(q)) - np.searchsorted(q, q) < k]
-        found.append(pd.DataFrame({"query_id": own[at + q[best]], "vec_id": ids[r[best]], "score": score[best]}))
-    return pd.concat(found)
+        found.append((own[at + q[best]], ids[r[best]], score[best]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def best_in_cell(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Each query's k nearest of the ``rows`` in the buckets it looks into, other than itself.
+
+    Rows have a ``second`` bucket and queries a list of them; without these columns all meet.
+    Of equal vectors only the k + 1 smallest ids can be among the nearest.
+    """
+    rows = rows.sort_values("id")
+    asked, units = unit_rows(queries["vector"]), unit_rows(rows["vector"])
+    same = pd.Series([x.tobytes() for x in units])
+    few = (same.groupby(same, sort=False).cumcount() <= k).to_numpy()
+    units, ids, own = units[few], rows["id"].to_numpy()[few], queries["id"].to_numpy()
+    if "second" in rows:
+        filed, looks = np.concatenate(rows["second"].to_numpy())[few], queries["second"].to_numpy()
+        asks, wanted = np.repeat(np.arange(len(own)), [len(x) for x in looks]), np.concatenate(looks)
+    else:
+        filed, asks, wanted = np.zeros(len(ids), int), np.arange(len(own)), np.zeros(len(own), int)
+    by_bucket, by_wanted = np.argsort(filed, kind="stable"), np.argsort(wanted, kind="stable")
+    found = []
+    for bucket in np.intersect1d(filed, wanted):
+        i = by_bucket[slice(*np.searchsorted(filed, [bucket, bucket + 1], sorter=by_bucket))]
+        j = asks[by_wanted[slice(*np.searchsorted(wanted, [bucket, bucket + 1], sorter=by_wanted))]]
+        found.append(nearest_rows(own[j], asked[j], ids[i], units[i], k))
+    query, near, score = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+    order = np.lexsort((near, -score, query))
+    best = order[np.arange(len(query)) - np.searchsorted(query[order], query[order]) < k]
+    return pd.DataFrame({"query_id": query[best], "vec_id": near[best], "score": score[best]})
 
 
 def fewer_copies(vectors: DataFrame, k: int) -> DataFrame:
@@ -166,25 +191,30 @@ def probe(vectors: DataFrame, queries: DataFrame, k: int, plan: dict[int, tuple[
     """
 
     def buckets(choose):
-        @F.pandas_udf("array<struct<bucket: long, second: int>>")
+        @F.pandas_udf("array<struct<bucket: long, second: array<long>>>")
         def assign(column: pd.Series) -> pd.Series:
             def find(units: np.ndarray) -> list:
                 if (own := plan.get(units.shape[1])) is None:
-                    return [[(0, 0)]] * len(units)
-                axes = 2 << max(units.shape[1] - 1, 0).bit_length()
-                found = [np.divmod(choose(units, t, *own), own[0]) for t in range(TABLES)]
-                first = np.concatenate([x + t * axes for t, (x, _) in enumerate(found)], axis=1)
-                second = np.concatenate([x for _, x in found], axis=1)
-                return [list(zip(a, b)) for a, b in zip(first.tolist(), second.tolist())]
+                    return [[(0, [0])]] * len(units)
+                axes, places = 2 << max(units.shape[1] - 1, 0).bit_length(), [[] for _ in units]
+                for table in range(TABLES):
+                    first, second = np.divmod(np.sort(choose(units, table, *own), axis=1), own[0])
+                    first += table * axes
+                    for place, x, y in zip(places, first.tolist(), second.tolist()):
+                        together = {}
+                        for bucket, within in zip(x, y):
+                            together.setdefault(bucket, []).append(within)
+                        place += together.items()
+                return places
             return for_each_length(column, find)
         return assign
 
-    def placed(rows: DataFrame, asks: bool, choose) -> DataFrame:
-        found = rows.withColumn("place", F.explode(buckets(choose)("vector")))
-        return found.select("id", "vector", "length", F.lit(asks).alias("asks"), "place.bucket", "place.second")
-
-    filed = placed(vectors, False, lambda units, table, second, count: own_bucket(units, table, second)[:, None])
-    both = filed.union(placed(queries, True, best_buckets))
+    filed = buckets(lambda units, table, second, count: own_bucket(units, table, second)[:, None])
+    places = stored(
+        vectors.select("id", "vector", "length", F.lit(False).alias("asks"), filed("vector").alias("places"))
+        .union(queries.select("id", "vector", "length", F.lit(True), buckets(best_buckets)("vector")))
+    )
+    both = places.withColumn("place", F.explode("places")).select("id", "vector", "length", "asks", "place.*")
     # A large bucket is cut both ways, by vectors and by queries, into cells where all meet.
     sizes = both.groupBy("length", "bucket").agg(
         F.ceil(F.count_if(~F.col("asks")) / CELL_ROWS).alias("files"), F.ceil(F.count_if("asks") / CELL_ROWS).alias("asked")
@@ -198,13 +228,10 @@ def probe(vectors: DataFrame, queries: DataFrame, k: int, plan: dict[int, tuple[
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
-        for _, same in rows.groupby("second"):
-            asks = same["asks"].to_numpy(bool)
-            if asks.any() and not asks.all():
-                found.append(best_in_cell(same[asks], same[~asks], k))
-        best = pd.concat(found[1:] or found).sort_values(["score", "vec_id"], ascending=[False, True])
-        return best.groupby("query_id").head(k)
+        asks = rows["asks"].to_numpy(bool)
+        if asks.all() or not asks.any():
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        return best_in_cell(rows[asks], rows[~asks], k)
 
     return cells.groupBy("length", "bucket", "cell").applyInPandas(compare, "query_id long, vec_id long, score double")
 
