@@ -45,6 +45,29 @@ def test_nearest_finds_nine_of_ten(spark, vectors):
     assert len(found) == 18 * 5 and hits >= 0.9 * len(found)
 
 
+def test_comparisons_grow_slower_than_the_table():
+    draw, shares = np.random.default_rng(2), []
+    for size in (2000, 16_000):
+        units = draw.normal(size=(size, 32))
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        cosine = units[:100] @ units.T
+        cosine[np.arange(100), np.arange(100)] = -2
+        close = np.argsort(-cosine, axis=1)[:, :5]
+        second = nearest.second_axes(size, 32)
+        count = nearest.buckets_needed(np.repeat(units[:50], 5, axis=0), units[close[:50].ravel()], second)
+        met = np.zeros((50, size), bool)
+        compared = 0
+        for table in range(nearest.TABLES):
+            own = nearest.own_bucket(units, table, second)
+            for i, buckets in enumerate(nearest.best_buckets(units[50:100], table, second, count)):
+                found = np.isin(own, buckets)
+                met[i] |= found
+                compared += found.sum()
+        assert np.take_along_axis(met, close[50:], axis=1).mean() >= 0.9
+        shares.append(compared / 50 / size)
+    assert shares[1] < 0.7 * shares[0] < 0.7
+
+
 def test_copies_and_ties_take_little_memory():
     draw = np.random.default_rng(1)
     copies = np.tile(draw.normal(size=64), (20_000, 1))
