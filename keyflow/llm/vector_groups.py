@@ -1,13 +1,16 @@
 """Near-duplicate embeddings by iterative quantisation and multi-index Hamming tables.
 
-Iterative quantisation learns the rotation that brings vectors closest to the corners of a
-cube; the signs of a turned vector are its code. Codes are cut into chunks, one table for
-each, and vectors that agree on a chunk but for one bit are candidates. Those whose whole
-codes differ little are compared by their original vectors.
+Iterative quantisation learns rotations that bring vectors closest to the corners of a cube;
+the signs of a turned vector are its code. Codes are cut into chunks, one table for each, and
+vectors that agree on a chunk are compared by their original vectors. Chunks lengthen with the
+table, so that their groups stay equally large, and as longer chunks agree less often, there
+are more of them: about the 0.22nd power of the rows.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,69 +20,76 @@ from keyflow.llm.blocks import comparison_cells
 from keyflow.llm.components import connected_components
 from keyflow.llm.runtime import ship_package, stored
 from keyflow.llm.simhash import merge_groups
-from keyflow.llm.vectors import cosines, for_each_length, unit_rows, usable_vectors
+from keyflow.llm.vectors import cosines, for_each_length, unit_rows, usable
 from keyflow.sources.tables import read_table
 
-#: Vectors the rotation is learned from, rounds of learning, length of codes and their chunks.
-SAMPLE_ROWS, ROUNDS, CODE_BITS, TABLES = 4096, 30, 64, 8
-#: Fewer vectors of one length than this teach no rotation and are all compared.
-LEARNED_FROM = 256
-#: Codes of vectors with a cosine of 0.9 differ in this part of their bits on average.
-DIFFERENT = 0.14
-CELL_ROWS, STEP_ROWS = 8192, 512
-
+#: Vectors the rotations are learned from, and the most bits of one rotation.
+SAMPLE_ROWS, CODE_BITS = 4096, 64
+#: Dimensions for each round of learning. In few dimensions, many rounds would lead every start
+#: to the same rotation, and a pair that one rotation parts would be parted by all.
+ROUND_DIMENSIONS = 8
+#: Vectors that agree on a chunk, if vectors are spread evenly, and the part of links that may be missed.
+BUCKET_ROWS, MISSED = 256, 0.0005
+CELL_ROWS, STEP_ROWS, STEP_PAIRS = 8192, 256, 100_000
+#: Stands for the id of a row that has none, so that it is the smallest of no group with ids.
+NO_ID = 2**63 - 1
 
-def learn_rotation(units: np.ndarray, bits: int) -> np.ndarray:
-    """The projection to ``bits`` dimensions whose signs lose least of the sample."""
-    _, _, axes = np.linalg.svd(units, full_matrices=False)
-    flat = units @ axes[:bits].T
-    turn = np.linalg.qr(np.random.default_rng(0).normal(size=(flat.shape[1],) * 2))[0]
-    for _ in range(ROUNDS):
-        left, _, right = np.linalg.svd(np.where(flat @ turn >= 0, 1.0, -1.0).T @ flat)
-        turn = (left @ right).T
-    return axes[:bits].T @ turn
 
+def chunk_plan(rows: int, least: float) -> tuple[int, int]:
+    """Bits of a chunk and number of chunks for a table of ``rows`` different vectors.
 
-def places(bits: int) -> np.ndarray:
-    """Where each bit stands in a 64-bit code, so that every byte is a chunk of equal length."""
-    byte = np.arange(bits) * TABLES // max(bits, 1)
-    return 8 * byte + np.arange(bits) - np.searchsorted(byte, byte)
-
+    A bit of two vectors differs as often as a random plane parts them. Chunks are as many as it
+    takes for vectors with a cosine of ``least`` to agree on one, but for a part of ``MISSED``.
+    """
+    width = max(0, math.ceil(math.log2(max(rows, 1) / BUCKET_ROWS)))
+    agree = (1 - math.acos(max(-1.0, min(least, 1.0))) / math.pi) ** width
+    return width, 1 if agree == 1 else math.ceil(math.log(MISSED) / math.log1p(-agree))
 
-def links_in_cell(rows: pd.DataFrame, least: float, bits: int) -> pd.DataFrame:
-    """(id, root, links) of the rows that have links in this cell.
 
-    Rows filed under their own chunk meet each other and those that look in from a chunk one
-    bit away. A pair is counted only in the first table where it meets. ``root`` names a member
-    of the group that the cell's links form.
+def learn_rotations(units: np.ndarray, bits: int) -> np.ndarray:
+    """``bits`` directions whose signs lose little of the sample, from as many rotations as needed."""
+    _, _, axes = np.linalg.svd(units, full_matrices=False)
+    axes, draw, turns = axes[:CODE_BITS].T, np.random.default_rng(0), [np.zeros((units.shape[1], 0))]
+    flat = units @ axes
+    while sum(turn.shape[1] for turn in turns) < bits:
+        turn = np.linalg.qr(draw.normal(size=(flat.shape[1],) * 2))[0]
+        for _ in range(max(1, flat.shape[1] // ROUND_DIMENSIONS)):
+            left, _, right = np.linalg.svd(np.where(flat @ turn >= 0, 1.0, -1.0).T @ flat)
+            turn = (left @ right).T
+        turns.append(axes @ turn)
+    return np.concatenate(turns, axis=1)[:, :bits]
+
+
+def links_in_cell(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """(id, mark, root_id, root_mark, links) of the vectors that have links in this cell.
+
+    A pair is counted only in the first table where it meets, with the copies of the other
+    vector. The root is a member of the group that the cell's links form.
     """
-    rows = rows.sort_values("own", ascending=False, kind="stable")
-    own, most = int(rows["own"].sum()), DIFFERENT * bits + 5 * np.sqrt(DIFFERENT * (1 - DIFFERENT) * bits)
-    codes, ids, part = rows["code"].to_numpy().view(np.uint64), rows["id"].to_numpy(), rows["part"].to_numpy()
-    table, across = int(rows["table"].iloc[0]), rows["low"].iloc[0] != rows["high"].iloc[0]
-    units, links, label = unit_rows(rows["vector"]), np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for at in range(0, own, STEP_ROWS):
-        differ = codes[at:min(at + STEP_ROWS, own), None] ^ codes[None, at:]
-        close = np.bitwise_count(differ) <= most
-        for earlier in range(table):
-            close &= differ & np.uint64(255 << 8 * earlier) != 0
-        a, b = np.nonzero(close)
-        differ = differ[a, b]
-        a, b = a + at, b + at
-        keep = (a < b) & (ids[a] != ids[b])
-        for earlier in range(table):
-            keep &= np.bitwise_count(differ & np.uint64(255 << 8 * earlier)) > 1
-        if across:
-            keep &= part[a] != part[b]
-        a, b = a[keep], b[keep]
-        for i in range(0, len(a), 500_000):
-            x, y = a[i:i + 500_000], b[i:i + 500_000]
+    units, chunks = unit_rows(rows["vector"]), np.stack(rows["chunks"].to_numpy())[:, :rows["table"].iloc[0]]
+    copies, part = rows["copies"].to_numpy(), rows["part"].to_numpy()
+    across = rows["low"].iloc[0] != rows["high"].iloc[0]
+    first, second = (np.flatnonzero(part == rows[side].iloc[0]) for side in ("low", "high"))
+    links, label = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    for at in range(0, len(first), STEP_ROWS):
+        own, others = first[at:at + STEP_ROWS], second if across else second[at:]
+        # Products of matrices differ from exact cosines in the last digits only.
+        a, b = np.nonzero(units[own] @ units[others].T >= least - 1e-9)
+        a, b = own[a], others[b]
+        if not across:
+            a, b = a[a < b], b[a < b]
+        for i in range(0, len(a), STEP_PAIRS):
+            x, y = a[i:i + STEP_PAIRS], b[i:i + STEP_PAIRS]
+            near = ~(chunks[x] == chunks[y]).any(axis=1)
+            x, y = x[near], y[near]
             near = cosines(units[x], units[y]) >= least
             x, y = x[near], y[near]
-            links += np.bincount(x, minlength=len(ids)) + np.bincount(y, minlength=len(ids))
+            np.add.at(links, x, copies[y])
+            np.add.at(links, y, copies[x])
             label = merge_groups(label, x, y)
-    linked = links > 0
-    return pd.DataFrame({"id": ids[linked], "root": ids[label[linked]], "links": links[linked]})
+    names = rows[["id", "mark"]].reset_index(drop=True)
+    roots = names.iloc[label].set_axis(["root_id", "root_mark"], axis=1).reset_index(drop=True)
+    return pd.concat([names, roots], axis=1).assign(links=links)[links > 0]
 
 
 def linked_vectors(
@@ -87,57 +97,57 @@ def linked_vectors(
 ) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row: links are cosines of ``least`` or more.
 
-    ``component_id`` is the smallest id reachable by links, and that row is kept. Vectors of
-    different lengths are not linked; those that are null, zero or not finite have no links and
-    are kept. The rotation of each length is learned from about ``SAMPLE_ROWS`` vectors at most;
-    all are indexed. Ids are taken to be unique; a row without one has a null component and is
-    not kept.
+    ``component_id`` is the smallest id reachable by links, and the row with that id is kept.
+    Equal vectors are compared as one and counted as often as they occur. Vectors of different
+    lengths are not linked; those that are null, zero or not finite have no links and are kept.
+    The rotations of each length are learned from about ``SAMPLE_ROWS`` vectors at most; all are
+    indexed. Rows with the same id count as different rows. A row without an id links like any
+    other but is not kept; its component is null if no linked row has an id.
     """
     spark = rows.sparkSession
     ship_package(spark)
-    vectors = usable_vectors(rows, id_col, vector_col)
-    sizes = vectors.groupBy("length").count().where(F.col("count") >= LEARNED_FROM)
-    sample = vectors.join(sizes, "length").where(F.pmod(F.xxhash64("id"), "count") < SAMPLE_ROWS).toPandas().sort_values("id")
-    rotations = {n: learn_rotation(unit_rows(x["vector"]), min(CODE_BITS, n)) for n, x in sample.groupby("length")}
-    every = rows.select(F.col(id_col).cast("long").alias("vec_id"))
-
-    @F.pandas_udf("long")
-    def code(column: pd.Series) -> pd.Series:
+    every = rows.select(F.col(id_col).cast("long").alias("vec_id"), F.when(usable(F.col(vector_col)), F.col(vector_col)).alias("vector"))
+    different = stored(
+        every.where("vector is not null").groupBy("vector")
+        .agg(F.min(F.coalesce("vec_id", F.lit(NO_ID))).alias("id"), F.count("*").alias("copies"))
+        .withColumn("mark", F.xxhash64("vector")).withColumn("length", F.size("vector"))
+    )
+    sizes = different.groupBy("length").count()
+    sample = different.join(sizes, "length").where(F.pmod("mark", "count") < SAMPLE_ROWS).select("mark", "vector", "length", "count")
+    directions, plans = {}, {}
+    for length, some in sample.toPandas().sort_values("mark").groupby("length"):
+        plans[length] = width, tables = chunk_plan(int(some["count"].iloc[0]), least)
+        directions[length] = learn_rotations(unit_rows(some["vector"]), width * tables)
+
+    @F.pandas_udf("array<int>")
+    def chunks(column: pd.Series) -> pd.Series:
         def encode(units: np.ndarray) -> np.ndarray:
-            signs = np.zeros((len(units), 64), np.uint8)
-            if (rotation := rotations.get(units.shape[1])) is not None:
-                signs[:, places(rotation.shape[1])] = units @ rotation >= 0
-            return np.packbits(signs, axis=1, bitorder="little").view("<i8")[:, 0]
+            width, tables = plans[units.shape[1]]
+            signs = (units @ directions[units.shape[1]] >= 0).reshape(len(units), tables, width)
+            return (signs @ (1 << np.arange(width))).astype(np.int32)
         return for_each_length(column, encode)
 
-    def link(cell: pd.DataFrame) -> pd.DataFrame:
-        rotation = rotations.get(int(cell["length"].iloc[0]))
-        return links_in_cell(cell, least, 0 if rotation is None else rotation.shape[1])
-
-    # Of two chunks that differ in one bit, one has an even number of ones: only that one looks
-    # into its neighbours. Flipping the ninth bit leaves a chunk as it is.
-    filed = (
-        vectors.withColumn("code", code("vector"))
-        .withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1))))
-        .withColumn("chunk", F.expr("cast(shiftrightunsigned(code, 8 * table) & 255 as int)"))
-        .withColumn("flip", F.explode(F.expr("if(bit_count(chunk) % 2 = 0, sequence(0, 8), array(8))")))
-        .withColumn("chunk", F.expr("(chunk ^ shiftleft(1, flip)) & 255"))
-        .select("id", "vector", "length", "code", "table", "chunk", (F.col("flip") == 8).alias("own"))
-    )
-    cells = comparison_cells(filed, ["length", "table", "chunk"], "id", CELL_ROWS)
+    filed = different.withColumn("chunks", chunks("vector")).select("*", F.posexplode("chunks").alias("table", "chunk"))
+    cells = comparison_cells(filed, ["length", "table", "chunk"], "mark", CELL_ROWS)
     found = stored(
-        cells.groupBy("length", "table", "chunk", "low", "high").applyInPandas(link, "id long, root long, links long")
+        cells.groupBy("length", "table", "chunk", "low", "high").applyInPandas(
+            lambda cell: links_in_cell(cell, least), "id long, mark long, root_id long, root_mark long, links long"
+        ).select(F.struct("id", "mark").alias("vector_key"), F.struct(F.col("root_id").alias("id"), F.col("root_mark").alias("mark")).alias("root"), "links")
     )
-    counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
-    groups = connected_components(found.select("id", "root"))
-    component = F.coalesce("component", "vec_id")
-    return (
-        every.join(counts, F.col("vec_id") == F.col("id"), "left").join(groups, F.col("vec_id") == F.col("node"), "left")
+    groups = connected_components(found.select("vector_key", "root")).select(F.col("node").alias("vector_key"), F.col("component.id").alias("smallest"))
+    known = (
+        different.withColumn("vector_key", F.struct("id", "mark"))
+        .join(found.groupBy("vector_key").agg(F.sum("links").alias("links")), "vector_key", "left").join(groups, "vector_key", "left")
         .select(
-            "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
-            F.coalesce(component == F.col("vec_id"), F.lit(False)).alias("kept"),
+            "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+            F.nullif(F.coalesce("smallest", "id"), F.lit(NO_ID)).alias("component_id"),
         )
     )
+    component = F.when(F.col("vector").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
+    return every.join(known, "vector", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
+        F.coalesce(component == F.col("vec_id"), F.lit(False)).alias("kept"),
+    )
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

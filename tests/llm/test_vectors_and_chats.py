@@ -119,6 +119,36 @@ def test_links_just_above_the_limit_are_all_found(spark):
     assert found >= 0.999 * 6000
 
 
+@pytest.mark.parametrize("dimensions", [2, 8, 64])
+def test_few_links_are_missed_and_work_grows_slower_than_the_table(dimensions):
+    draw, compared = np.random.default_rng(5), []
+    units = draw.normal(size=(20_000, dimensions)) / np.sqrt(1 + np.arange(dimensions))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    away = draw.normal(size=units.shape)
+    away -= (away * units).sum(1, keepdims=True) * units
+    near = 0.9 * units + np.sqrt(0.19) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    for size in (2000, 20_000):
+        width, tables = vector_groups.chunk_plan(size, 0.9)
+        directions = vector_groups.learn_rotations(units[:2000], width * tables)
+        chunks, other = (
+            ((rows[:size] @ directions >= 0).reshape(size, tables, width) @ (1 << np.arange(width))) for rows in (units, near)
+        )
+        assert (chunks == other).any(axis=1).mean() >= 0.98
+        compared.append(sum((np.bincount(column) ** 2).sum() for column in chunks.T) / size)
+    if dimensions == 64:
+        assert compared[1] < 5 * compared[0]
+    assert [vector_groups.chunk_plan(n, 0.9)[1] for n in (1, 256, 10**7)] == [1, 1, 87]
+
+
+def test_equal_vectors_repeated_ids_and_rows_without_an_id(spark):
+    near, far = [1.0, 0.1], [0.0, 1.0]
+    rows = table(spark, [(5, near), (5, far), (None, [1.0, 0.0]), (None, near), (3, [1.0, -0.3]), (None, [-1.0, 0.0]), (7, far)])
+    found = sorted(vector_groups.linked_vectors(rows).collect(), key=str)
+    assert sorted((r["vec_id"] or 0, r["n_links"], r["component_id"] or 0, r["kept"]) for r in found) == [
+        (0, 0, 0, False), (0, 3, 3, False), (0, 3, 3, False), (3, 3, 3, True), (5, 1, 5, True), (5, 3, 3, False), (7, 1, 5, False),
+    ]
+
+
 def test_large_groups_are_compared_in_cells(spark, vectors, monkeypatch):
     monkeypatch.setattr(vector_groups, "CELL_ROWS", 15)
     rows = table(spark, enumerate(vectors[:400].tolist()))
