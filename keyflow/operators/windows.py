@@ -8,7 +8,7 @@ scan and then group blocks of rows, which also never gathers a key in one task.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,22 @@ def reduce_offset(offset_seconds: int, slide_seconds: int) -> int:
     return offset_seconds % slide_seconds
 
 
+def sliding_windows(df: DataFrame, keys: Sequence[str], time_col: str, size_s: int, slide_s: int,
+                    folds: Mapping[str, tuple[Callable[[Column], Column], Column]], offset_s: int = 0) -> DataFrame:
+    """Windows of ``size_s`` seconds every ``slide_s`` seconds, for windows that overlap much.
+
+    ``folds`` maps an output column to an aggregate and the column it takes. The aggregate must
+    give the same for parts as for the whole, as F.sum, F.min and F.max do; count with the sum
+    of 1. Rows are aggregated once, in panes that no window cuts, and only panes are copied to
+    the windows they lie in. Rows without a time are in no window.
+    """
+    pane_s = math.gcd(size_s, slide_s)
+    pane = F.window(time_col, f"{pane_s} seconds", f"{pane_s} seconds", f"{offset_s % pane_s} seconds")
+    panes = df.groupBy(*keys, pane.alias("_pane")).agg(*[fold(value).alias(name) for name, (fold, value) in folds.items()])
+    return time_windows(panes.withColumn("_pane", F.col("_pane.start")), keys, "_pane", f"{size_s} seconds", f"{slide_s} seconds",
+                        f"{offset_s % slide_s} seconds", [fold(F.col(name)).alias(name) for name, (fold, _) in folds.items()])
+
+
 def with_session_numbers(df: DataFrame, key: str, time_col: str, gap_us: int, seq: str = "seq") -> DataFrame:
     """Add ``_t``, the time in microseconds, and ``_sid``, the number of the row's session among
     those of its key; see ``sessions``."""

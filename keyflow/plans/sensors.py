@@ -219,6 +219,25 @@ FROM (SELECT *, floor(ts / 3600)::BIGINT AS h FROM readings) GROUP BY sensor_id,
 """)
 
 
+def sensor_moving_day(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Per sensor and full hour: count, min, max and mean temperature of the ``hours`` before it,
+    by reading time. Shows slow drift that hourly figures hide. Totals are rounded to six decimals,
+    so that the mean doesn't depend on the order in which readings are added."""
+    timed = readings(spark, data_dir).withColumn("et", F.timestamp_seconds("ts"))
+    temperature = F.col("temperature")
+    days = windows.sliding_windows(timed, ["sensor_id"], "et", hours * 3600, 3600, {
+        "cnt": (F.sum, F.lit(1)), "min_temp": (F.min, temperature), "max_temp": (F.max, temperature), "total": (F.sum, temperature),
+    })
+    return days.withColumn("avg_temp", F.round("total", 6) / F.col("cnt")).drop("total")
+
+
+SENSOR_MOVING_DAY_SQL = _with_readings("""
+SELECT sensor_id, make_timestamp(s * 3600000000) AS window_start, make_timestamp((s + 24) * 3600000000) AS window_end,
+       count(*) AS cnt, min(temperature) AS min_temp, max(temperature) AS max_temp, round(sum(temperature), 6) / count(*) AS avg_temp
+FROM (SELECT *, floor(ts / 3600)::BIGINT - unnest(range(24)) AS s FROM readings) GROUP BY sensor_id, s
+""")
+
+
 def greatest_climb(earlier: Column, later: Column) -> Column:
     """Joins what two neighbouring stretches of readings know of climbs.
 

@@ -119,6 +119,12 @@ def test_session_hop_and_offset_windows(spark):
     h = windows.time_windows(hop, [], "t", "4 seconds", "2 seconds")
     assert sorted((r.window_start, r.cnt) for r in h.collect()) == [(ts(98), 2), (ts(100), 3), (ts(102), 1)]
     one = spark.createDataFrame([(ts(6),)], "t timestamp")
+    # Sizes that are no multiple of the slide, offsets, times before 1970 and none.
+    times = spark.createDataFrame([(ts(t),) for t in range(-40, 40, 3)] + [(None,)], "t timestamp")
+    for size, slide, offset in ((6, 4, 3), (7, 2, 1), (15, 5, 0), (5, 5, 1)):
+        panes = windows.sliding_windows(times, [], "t", size, slide, {"cnt": (F.sum, F.lit(1))}, offset)
+        plain = windows.time_windows(times, [], "t", f"{size} seconds", f"{slide} seconds", f"{offset} seconds")
+        assert sorted(panes.collect()) == sorted(plain.collect())
     o = windows.time_windows(one, [], "t", "5 seconds", offset=f"{windows.reduce_offset(2, 5)} seconds")
     assert [(r.window_start, r.window_end) for r in o.collect()] == [(ts(2), ts(7))]
 
