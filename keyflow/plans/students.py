@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keyflow.operators import rolling, routing
 from keyflow.operators.watermarks import classify_lateness
 from keyflow.sinks.files import append_csv, read_csv_back
-from keyflow.session import scratch_path
+from keyflow.session import scratch_path, tune_session
 from keyflow.sources.csv_table import register_table, split_complete
 from keyflow.sources.tables import read_table
 
@@ -306,11 +306,15 @@ def student_csv_source_validation(spark: SparkSession, data_dir: str) -> DataFra
     return complete
 
 
+STUDENT_SOURCE_SCHEMA = "seq bigint, id int, name string, age int"
+
+
 def student_csv_quarantine_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(complete, quarantine) of the student source registered as a named table; the
-    quarantine names the null fields of each incomplete record."""
-    table = register_table(students(spark, data_dir).select("seq", "id", "name", "age"),
-                           f"student_source_{uuid.uuid4().hex[:8]}")
+    """(complete, quarantine) of the student source, registered as a named table with its
+    declared schema; the quarantine names the null fields of each incomplete record."""
+    tune_session(spark)
+    source = spark.read.schema(STUDENT_SOURCE_SCHEMA).parquet(f"{data_dir.rstrip('/')}/student_rows.parquet")
+    table = register_table(source, f"student_source_{uuid.uuid4().hex[:8]}")
     return split_complete(table, ["id", "name", "age"], keep=["seq"])
 
 
