@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from keyflow.plans import keyed_time, sensors, students, text, traces
+from keyflow.plans import keyed_time, landing, sensors, students, text, traces
 from keyflow.session import SESSION_SETTINGS
 
 PYTHON_STAGES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -60,3 +60,16 @@ def test_keyed_scans_shuffle_their_rows_once(spark, sf001, job, monkeypatch):
     while "Join" not in plan.nodeName():
         plan = plan.children().head()
     assert plan.children().head().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_running_word_counts_broadcast_no_words(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")  # any broadcast of rows fails
+    try:
+        for i in range(2):
+            (folder / f"{i}.txt").write_text("one two two\n")
+            landing.resumable_word_count(spark, str(folder), str(tmp_path / "counts"), str(tmp_path / "checkpoint"))
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert {r.word: r["count"] for r in landing.word_counts(str(tmp_path / "counts")).read(spark).collect()} == {"one": 2, "two": 4}
