@@ -14,7 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from keyflow.functions.tokens import tokens
-from keyflow.session import ship_by_value
+from keyflow.session import default_slices, ship_by_value
 
 ship_by_value(__name__)
 
@@ -85,29 +85,31 @@ def late_capture_live(rows: DataFrame, key: str, time_col: str, keep: Sequence[s
     the watermark has reached its window's end - 1 ms. Late rows are not dropped here: they
     come out with status 'late', for a side output. Emits the ``keep`` columns, key,
     event time, window_start, watermark (null before the first) and status.
+
+    A row's status needs the watermark only, nothing of its key's other rows. So rows are dealt
+    evenly into a few groups, however many keys there are or however hot one is.
     """
     keep = [c for c in keep if c not in (key, time_col)]
     out_schema = StructType([rows.schema[c] for c in keep] + [
         StructField(key, StringType()), StructField(time_col, TimestampType()),
         StructField("window_start", TimestampType()), StructField("watermark", TimestampType()),
         StructField("status", StringType())])
-    state_schema = StructType([StructField("rows", LongType())])
+    state_schema = StructType([StructField("unused", LongType())])
 
-    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
+    def step(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         wm = state.getCurrentWatermarkMs()
-        t_ms = pdf[time_col].astype("datetime64[ms]").astype(np.int64).to_numpy()
-        start = t_ms - np.mod(t_ms, window_ms)
-        late = (wm > 0) & (wm >= start + window_ms - 1)
-        state.update(((state.get[0] if state.exists else 0) + len(pdf),))
-        out = pdf[keep].copy()
-        out[key] = k[0]
-        out[time_col] = pdf[time_col].to_numpy()
-        out["window_start"] = pd.to_datetime(start, unit="ms")
-        out["watermark"] = pd.to_datetime(wm, unit="ms") if wm > 0 else pd.NaT
-        out["status"] = np.where(late, "late", "on_time")
-        yield out
+        for pdf in batches:
+            t_ms = pdf[time_col].astype("datetime64[ms]").astype(np.int64).to_numpy()
+            start = t_ms - np.mod(t_ms, window_ms)
+            late = (wm > 0) & (wm >= start + window_ms - 1)
+            out = pdf[[*keep, key, time_col]].copy()
+            out["window_start"] = pd.to_datetime(start, unit="ms")
+            out["watermark"] = pd.to_datetime(wm, unit="ms") if wm > 0 else pd.NaT
+            out["status"] = np.where(late, "late", "on_time")
+            yield out
 
     marked = rows.select(*keep, key, time_col).withWatermark(time_col, delay)
-    return marked.groupBy(key).applyInPandasWithState(
+    groups = 8 * default_slices(rows.sparkSession)
+    dealt = marked.withColumn("_group", F.pmod(F.xxhash64(key, time_col, *keep), F.lit(groups)))
+    return dealt.groupBy("_group").applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.plans import keyed_time, sensors, streams, students, text
+from keyflow.streaming.live import late_capture_live
+from keyflow.streaming.runner import run_available, table_stream
 from tests.compare import duck
 
 SCALES = ["sf0.01", "odd"]
@@ -79,3 +81,13 @@ def test_rows_set_apart_and_kept_rows_are_all_rows(spark, data_root, scale):
         assert sorted(found) == sorted(seq for (seq,) in duck(data_dir).execute(f"SELECT seq FROM {source}").fetchall())
     for r in students.student_csv_quarantine(spark, data_dir).collect():
         assert r.missing and set(r.missing) <= {"id", "name", "age"}
+
+
+def test_live_lateness_keeps_no_state_for_each_key(spark, tmp_path):
+    rows = spark.range(500).selectExpr("id AS seq", "cast(id AS string) AS key", "timestamp_seconds(id) AS event_time")
+    rows.write.parquet(str(tmp_path / "in"))
+    tagged = late_capture_live(table_stream(spark, str(tmp_path / "in")), "key", "event_time")
+    query = run_available(tagged.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+                          .option("checkpointLocation", str(tmp_path / "checkpoint")))
+    assert sum(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).select("seq", "key").distinct().count() == 500
