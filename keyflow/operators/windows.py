@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.keyed_scan import keyed_scan, previous, running_count, running_sum
@@ -39,14 +39,35 @@ def sliding_windows(df: DataFrame, keys: Sequence[str], time_col: str, size_s: i
 
     ``folds`` maps an output column to an aggregate and the column it takes. The aggregate must
     give the same for parts as for the whole, as F.sum, F.min and F.max do; count with the sum
-    of 1. Rows are aggregated once, in panes that no window cuts, and only panes are copied to
-    the windows they lie in. Rows without a time are in no window.
+    of 1. Rows are aggregated once, in panes that no window cuts. Each window is then folded over
+    the panes that follow its start, in blocks of time, so panes aren't copied to every window
+    they lie in. Rows without a time are in no window.
     """
-    pane_s = math.gcd(size_s, slide_s)
+    pane_s, shift = math.gcd(size_s, slide_s), offset_s % slide_s
     pane = F.window(time_col, f"{pane_s} seconds", f"{pane_s} seconds", f"{offset_s % pane_s} seconds")
     panes = df.groupBy(*keys, pane.alias("_pane")).agg(*[fold(value).alias(name) for name, (fold, value) in folds.items()])
-    return time_windows(panes.withColumn("_pane", F.col("_pane.start")), keys, "_pane", f"{size_s} seconds", f"{slide_s} seconds",
-                        f"{offset_s % slide_s} seconds", [fold(F.col(name)).alias(name) for name, (fold, _) in folds.items()])
+
+    def down(time: Column, step: int) -> Column:
+        return time - F.pmod(time, F.lit(step))
+
+    # Times count from the shift, so windows start at multiples of the slide.
+    block_s = slide_s * math.ceil(8 * size_s / slide_s)
+    t, block = F.col("_t"), F.col("_block")
+    timed = panes.withColumn("_t", F.unix_seconds("_pane.start") - shift)
+    first_start = t + (pane_s - size_s)
+    # A pane is needed in the block of each window it lies in: its own and perhaps the one before.
+    blocks = timed.withColumn("_block", F.explode(F.sequence(down(first_start, block_s), down(t, block_s), F.lit(block_s))))
+    part = Window.partitionBy(*keys, "_block")
+    # Each window is listed at the first pane in it: it starts after the pane before that one.
+    low = F.greatest(F.lag("_t").over(part.orderBy("_t")) + 1, block, first_start)
+    listed = blocks.withColumns({"_low": -down(-low, slide_s), "_high": F.least(down(t, slide_s), block + (block_s - slide_s))})
+    starts = F.when(F.col("_low") <= F.col("_high"), F.sequence("_low", "_high", F.lit(slide_s))).otherwise(F.array().cast("array<bigint>"))
+    rows = listed.withColumn("_at", F.explode(F.array_union(starts, F.array("_t"))))
+    frame = part.orderBy("_at").rangeBetween(0, size_s - pane_s)
+    at = F.col("_at")
+    folded = rows.select(*keys, "_block", "_at", *[fold(F.when(at == t, F.col(name))).over(frame).alias(name) for name, (fold, _) in folds.items()])
+    return folded.where((F.pmod(at, F.lit(slide_s)) == 0) & (down(at, block_s) == block)).select(
+        *keys, F.timestamp_seconds(at + shift).alias("window_start"), F.timestamp_seconds(at + (shift + size_s)).alias("window_end"), *folds)
 
 
 def with_session_numbers(df: DataFrame, key: str, time_col: str, gap_us: int, seq: str = "seq") -> DataFrame:

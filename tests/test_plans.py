@@ -62,6 +62,10 @@ def test_keyed_scans_shuffle_their_rows_once(spark, sf001, job, monkeypatch):
     assert plan.children().head().toString().count("Exchange hashpartitioning") == 1
 
 
+def test_panes_are_not_copied_to_every_window(spark, sf001):
+    assert "Expand" not in plan_of(sensors.sensor_moving_day(spark, sf001))
+
+
 def test_running_word_counts_broadcast_no_words(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
