@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyflow.sinks.files import read_labelled, write_by_key, write_labelled, write_routes
 from keyflow.sinks.upsert import JdbcTarget, merge_statement
+from keyflow.sources import tables
 from keyflow.sources.csv_table import read_csv_table, split_complete
 
 
@@ -62,3 +63,12 @@ def test_merge_statements_per_dialect():
     assert "ON DUPLICATE KEY UPDATE `seq` = VALUES(`seq`)" in mysql
     pg = merge_statement(JdbcTarget("jdbc:postgresql://h/db", "LATEST", ["sensor_id"], "postgres"), "STAGE", columns)
     assert 'ON CONFLICT ("sensor_id") DO UPDATE SET "seq" = excluded."seq"' in pg
+
+
+def test_sensor_lines_with_their_fields_are_not_parsed_again(spark, monkeypatch):
+    lines = spark.createDataFrame([("1 20.5 100",), ("n/a",)], "line string")  # made up for the test
+    prepared = tables.with_sensor_fields(lines)
+    monkeypatch.setattr(tables, "sensor_fields", None)
+    readings, quarantine = tables.split_sensor_lines(prepared)
+    assert [tuple(r) for r in readings.collect()] == [("1 20.5 100", 1, 20.5, 100)]
+    assert [tuple(r) for r in quarantine.collect()] == [("n/a",)]
