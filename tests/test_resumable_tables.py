@@ -11,8 +11,9 @@ import pytest
 from keyflow.functions.tokens import tokens
 from keyflow.operators.keyed_scan import keyed_scan, last_n, max_before, previous, running_count, running_min, running_sum
 from keyflow.plans import hourly_corrections, sensor_feed, student_history, student_import
-from keyflow.plans.streams import run_word_running_count
+from keyflow.plans.streams import local_derby, run_word_running_count, sensor_latest_reading_upsert
 from keyflow.sinks.keyed_table import KeyedTable
+from keyflow.sinks.upsert import declare_table
 from keyflow.streaming.runner import table_stream
 from pyspark.sql import functions as F
 from tests.compare import rows_of
@@ -43,6 +44,27 @@ def test_keyed_table_replaces_rows_and_can_run_again(spark, tmp_path):
         table.read(spark, 1)
 
 
+def test_keyed_table_keeps_the_newer_row(spark, tmp_path):
+    table = KeyedTable(str(tmp_path / "t"), "k string, n int, v string", ("k",), buckets=3)
+    updates = [[("a", 5, "x"), (None, 1, "x"), ("b", 2, "x")], [("a", 4, "y"), (None, 1, "y"), ("b", 3, "y"), ("c", 0, "y")], [("b", 1, "z")]]
+    for version, rows in enumerate(updates):
+        for _ in range(2):  # the second time as after a failure
+            table.update(spark, spark.createDataFrame(rows, table.schema), version, newer="n")
+    assert {tuple(r) for r in table.read(spark).collect()} == {("a", 5, "x"), (None, 1, "y"), ("b", 3, "y"), ("c", 0, "y")}
+
+
+def test_latest_readings_go_on_from_earlier_runs(spark, tmp_path):
+    arrivals = [[(5, START, "1 20.5 1709335800"), (6, START, "2 21.5 1709335801")],
+                [(3, START, "1 11.0 1709335900"), (7, START, "3 30.0 1709335802")], [(8, START, "2 22.5 1709335700")]]
+    for rows in arrivals:
+        spark.createDataFrame(rows, LINES).coalesce(1).write.mode("append").parquet(str(tmp_path / "sensor_lines.parquet"))
+        found = sensor_latest_reading_upsert(spark, str(tmp_path), checkpoint=str(tmp_path / "c"))
+    assert sorted((r.sensor_id, r.seq, r.temperature) for r in found.collect()) == [(1, 5, 20.5), (2, 8, 22.5), (3, 7, 30.0)]
+    database = local_derby(spark, "latest_test", "LATEST", ["sensor_id"])
+    declare_table(spark, database, [("sensor_id", "INT"), ("seq", "BIGINT"), ("temperature", "DOUBLE"), ("ts", "BIGINT"), ("received_at", "TIMESTAMP")])
+    assert rows_of(sensor_latest_reading_upsert(spark, str(tmp_path), database)) == rows_of(found)
+
+
 def test_keyed_scan_continues_earlier_input(spark):
     draw = random.Random(4)
     rows = [(i, draw.choice(["a", "a", "b", None]), draw.choice([None, 1.0, 2.0, 3.0])) for i in range(300)]
