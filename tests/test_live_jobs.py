@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.plans import keyed_time, sensors, streams, students, text
+from keyflow.plans.streams import local_derby
+from keyflow.sinks.upsert import declare_table
 from keyflow.streaming.live import late_capture_live
 from keyflow.streaming.runner import run_available, table_stream
 from tests.compare import duck
@@ -28,6 +30,21 @@ def test_live_word_windows_add_up_to_the_word_count(spark, data_root, scale):
     assert totals == {r.word: r["count"] for r in text.batch_word_count(spark, f"{data_root}/{scale}").collect()}
 
 
+def test_live_word_windows_go_on_from_earlier_runs(spark, tmp_path):
+    long_word = "w" * 40_000
+    for lines in (["a b a", long_word], ["b c"]):
+        rows = spark.createDataFrame([(line,) for line in lines], "line string")
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "text_lines.parquet"))
+        found = streams.word_proctime_window_live(spark, str(tmp_path), checkpoint=str(tmp_path / "c"))
+    totals = {r.word: r.n for r in found.groupBy("word").agg(F.sum("count").alias("n")).collect()}
+    assert totals == {"a": 2, "b": 2, "c": 1, long_word: 1}
+    database = local_derby(spark, "windows_test", "WINDOWS", ["word", "window_start"], "word VARCHAR(200)")
+    declare_table(spark, database, [("word", "VARCHAR(200)"), ("window_start", "TIMESTAMP"), ("window_end", "TIMESTAMP"), ("count", "BIGINT")])
+    spark.createDataFrame([("a b a",)], "line string").write.parquet(str(tmp_path / "short" / "text_lines.parquet"))
+    stored = streams.word_proctime_window_live(spark, str(tmp_path / "short"), database)
+    assert sorted((r.word, r["count"]) for r in stored.collect()) == [("a", 2), ("b", 1)]
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_live_rise_alerts_are_sensors_that_end_on_a_rise(spark, data_root, scale):
     # All readings arrive at once, so only the last fall and what follows it decide.
